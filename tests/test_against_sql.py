@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from callwise.plans import outreach, reference_sql as ref, reports
+from callwise.plans import accounts_jobs, generation, ledger_jobs, outreach, reference_sql as ref, reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -60,3 +60,27 @@ def test_job_matches_reference_sql(spark, name, folder):
     cols = [d[0] for d in expected.description]
     assert got.columns == cols
     assert_same_rows(got.collect(), expected.fetchall(), cols)
+
+
+MORE_CASES = {
+    "daily_activity": (ledger_jobs.daily_activity, ref.DAILY_ACTIVITY_SQL),
+    "monthly_cash_flows": (ledger_jobs.monthly_cash_flows, ref.MONTHLY_CASH_FLOWS_SQL),
+    "rolling_activity_90d": (ledger_jobs.rolling_activity_90d, ref.ROLLING_ACTIVITY_90D_SQL),
+    "bernoulli_sample": (ledger_jobs.bernoulli_sample, ref.BERNOULLI_SAMPLE_SQL),
+    "input_checks": (ledger_jobs.input_checks, ref.INPUT_CHECKS_SQL),
+    "ingest_txns": (ledger_jobs.ingest_txns, ref.INGEST_TXNS_SQL),
+    "weighted_assign": (generation.weighted_assign, ref.WEIGHTED_ASSIGN_SQL),
+    "day_spine": (generation.day_spine, ref.DAY_SPINE_SQL),
+    "ordered_ids": (generation.ordered_ids, ref.ORDERED_IDS_SQL),
+    "apply_account_updates": (accounts_jobs.apply_account_updates, ref.APPLY_ACCOUNT_UPDATES_SQL),
+    "account_history": (accounts_jobs.account_history, ref.ACCOUNT_HISTORY_SQL),
+    "features_on_current_accounts": (accounts_jobs.features_on_current_accounts,
+                                     ref.FEATURES_ON_CURRENT_ACCOUNTS_SQL),
+}
+CASES.update(MORE_CASES)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_jobs_match_reference_sql(spark, name, folder):
+    test_job_matches_reference_sql(spark, name, folder)
