@@ -97,7 +97,8 @@ def digital_share_expr() -> Column:
 
 
 def days_since_expr(w: Windows) -> Column:
-    days = F.datediff(F.lit(w.as_of), F.col("last_txn_date")).cast("bigint")
+    as_of = w.as_of if isinstance(w.as_of, Column) else F.lit(w.as_of)
+    days = F.datediff(as_of, F.col("last_txn_date")).cast("bigint")
     return F.coalesce(days, F.lit(w.no_history_days).cast("bigint"))
 
 

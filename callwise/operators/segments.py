@@ -15,7 +15,7 @@ from callwise.config import SegmentThresholds
 
 
 def _limit(value) -> Column:
-    return F.lit(float(value))
+    return value if isinstance(value, Column) else F.lit(float(value))
 
 
 def segment_expr(t: SegmentThresholds) -> Column:

@@ -449,3 +449,73 @@ FROM numbered
 FEATURES_ON_CURRENT_ACCOUNTS_SQL = (
     CUSTOMER_FEATURES_SQL.replace("WITH p AS", f"WITH {_FEED.strip()},\np AS", 1)
     .replace("FROM accounts WHERE status = 'open'", "FROM accounts_current WHERE status = 'open'"))
+
+# --- backtests ------------------------------------------------------------------
+
+_HISTORY = f"""
+dates AS (SELECT CAST(last_day(DATE '2025-10-01' + to_months(CAST(i AS INTEGER))) AS DATE) AS d FROM range(0, 12) t(i)),
+hledger AS (SELECT DISTINCT txn_id, customer_id, txn_date, amount, posted_at FROM txns WHERE customer_id IS NOT NULL),
+hact AS (
+    SELECT d.d, l.customer_id, max(l.txn_date) AS last_txn_date,
+           count(*) FILTER (WHERE date_diff('day', l.txn_date, d.d) < 90) AS txn_recent,
+           count(*) FILTER (WHERE date_diff('day', l.txn_date, d.d) BETWEEN 90 AND 179) AS txn_prior,
+           coalesce(sum(l.amount) FILTER (WHERE l.amount > 0 AND date_diff('day', l.txn_date, d.d) < 90), 0) AS inflow_recent,
+           coalesce(sum(l.amount) FILTER (WHERE l.amount > 0 AND date_diff('day', l.txn_date, d.d) BETWEEN 90 AND 179), 0) AS inflow_prior
+    FROM dates d JOIN hledger l ON {_UTC_DAY.format(c='l.posted_at')} <= d.d
+    GROUP BY d.d, l.customer_id),
+hfeat AS (
+    SELECT d.d AS as_of_date, c.customer_id,
+           date_diff('month', c.joined_date, d.d) AS tenure_months,
+           coalesce(date_diff('day', a.last_txn_date, d.d), 9999) AS days_since_last_txn,
+           coalesce(a.txn_prior, 0) AS txn_prior,
+           {_half_up('coalesce(a.txn_recent, 0)', 'coalesce(a.txn_prior, 0)', 3)} AS activity_ratio,
+           {_half_up(_cents('coalesce(a.inflow_recent, 0)'), _cents('coalesce(a.inflow_prior, 0)'), 3)} AS inflow_ratio
+    FROM dates d JOIN customers c ON c.joined_date <= d.d
+    LEFT JOIN hact a ON a.d = d.d AND a.customer_id = c.customer_id),
+history AS (
+    SELECT f.as_of_date, f.customer_id,
+           CASE WHEN f.tenure_months < th.new_customer_months THEN 'New'
+                WHEN f.days_since_last_txn >= th.dormant_days THEN 'Dormant'
+                WHEN f.activity_ratio < th.cooling_activity_ratio
+                     AND f.txn_prior >= th.min_prior_txns_for_trend THEN 'Cooling'
+                WHEN f.activity_ratio >= th.growing_activity_ratio
+                     OR f.inflow_ratio >= th.growing_inflow_ratio THEN 'Growing'
+                ELSE 'Stable' END AS segment
+    FROM hfeat f CROSS JOIN segment_thresholds th)
+"""
+
+SEGMENT_HISTORY_SQL = f"WITH {_HISTORY.strip()}\nSELECT as_of_date, customer_id, segment FROM history\n"
+
+SEGMENT_TRANSITIONS_SQL = f"""WITH {_HISTORY.strip()}
+SELECT a.segment AS from_segment, b.segment AS to_segment, CAST(count(*) AS BIGINT) AS customers
+FROM history a JOIN history b ON a.customer_id = b.customer_id
+WHERE a.as_of_date = DATE '2026-06-30' AND b.as_of_date = DATE '2026-09-30'
+GROUP BY 1, 2
+"""
+
+THRESHOLD_SWEEP_SQL = _with(f"""
+, grid AS (
+    SELECT CAST(0.50 + 0.05 * r.i AS DECIMAL(3,2)) AS cooling_activity_ratio,
+           CAST(m.v AS INTEGER) AS min_prior_txns_for_trend
+    FROM range(0, 10) r(i) CROSS JOIN (VALUES (3), (5), (8)) m(v)),
+swept AS (
+    SELECT g.cooling_activity_ratio, g.min_prior_txns_for_trend, f.customer_id, f.true_profile,
+           f.deposit_balance, f.salary_credits_prior, f.salary_credits_recent,
+           CASE WHEN f.tenure_months < th.new_customer_months THEN 'New'
+                WHEN f.days_since_last_txn >= th.dormant_days THEN 'Dormant'
+                WHEN f.activity_ratio < g.cooling_activity_ratio
+                     AND f.txn_prior >= g.min_prior_txns_for_trend THEN 'Cooling'
+                WHEN f.activity_ratio >= th.growing_activity_ratio
+                     OR f.inflow_ratio >= th.growing_inflow_ratio THEN 'Growing'
+                ELSE 'Stable' END AS segment
+    FROM features f CROSS JOIN th CROSS JOIN grid g
+    WHERE f.tenure_months >= 6 AND f.deposit_balance >= 500),
+hits AS (
+    SELECT cooling_activity_ratio, min_prior_txns_for_trend, count(*) AS targets,
+           count(*) FILTER (WHERE true_profile = 'attriting') AS attriting
+    FROM swept WHERE segment = 'Cooling' AND deposit_balance >= 5000
+    GROUP BY 1, 2)
+SELECT g.cooling_activity_ratio, g.min_prior_txns_for_trend, CAST(coalesce(h.targets, 0) AS BIGINT) AS targets,
+       {_half_up('100 * coalesce(h.attriting, 0)', 'coalesce(h.targets, 0)', 1)} AS pct_attriting
+FROM grid g LEFT JOIN hits h USING (cooling_activity_ratio, min_prior_txns_for_trend)
+""").replace("\n, grid AS", ",\ngrid AS")
