@@ -102,3 +102,15 @@ def custom_rule_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
                        tgt.priority_score_expr(F.col("deposit_balance"), F.col("urgency"), chain.config.weights)
                        .alias("priority_score"),
                        (F.col("reason") == F.col("_kept")).alias("kept"))
+
+
+def profile_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the planted profile from the features; write predictions for every
+    customer and the holdout metrics; return the predictions."""
+    from callwise.operators.learn import profile_classifier as train
+
+    store = TableStore.for_dataset(spark, data_dir, namespace="models")
+    features = store.write("model_features", Chain.load(spark, data_dir).features)
+    predictions, metrics = train(features)
+    store.write("profile_holdout_metrics", metrics)
+    return store.write("profile_predictions", predictions)

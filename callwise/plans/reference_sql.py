@@ -519,3 +519,19 @@ SELECT g.cooling_activity_ratio, g.min_prior_txns_for_trend, CAST(coalesce(h.tar
        {_half_up('100 * coalesce(h.attriting, 0)', 'coalesce(h.targets, 0)', 1)} AS pct_attriting
 FROM grid g LEFT JOIN hits h USING (cooling_activity_ratio, min_prior_txns_for_trend)
 """).replace("\n, grid AS", ",\ngrid AS")
+
+# --- streams, whose final tables equal the batch results ----------------------------
+
+STREAM_TXN_INGEST_SQL = INGEST_TXNS_SQL
+
+STREAM_DAILY_ACTIVITY_SQL = DAILY_ACTIVITY_SQL
+
+STREAM_CUSTOMER_ACTIVITY_SQL = _with("""
+SELECT customer_id, CAST(txn_recent AS BIGINT) AS txn_recent, CAST(txn_prior AS BIGINT) AS txn_prior,
+       CAST(salary_credits_recent AS BIGINT) AS salary_credits_recent,
+       CAST(salary_credits_prior AS BIGINT) AS salary_credits_prior, last_txn_date
+FROM activity""")
+
+OUTREACH_RUN_SQL = CALL_LIST_SQL
+
+INCREMENTAL_FEATURE_REFRESH_SQL = CUSTOMER_FEATURES_SQL

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.callwise.output.dir"
 _SUCCESS = "_SUCCESS"
+_COMMIT = "_commit"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -73,14 +74,33 @@ class TableStore:
         writer.parquet(f"{self.path(name)}/{version}")
         return self.read(name)
 
-    def current_version(self, name: str) -> str | None:
+    def write_group(self, name: str, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several datasets as one version of ``name``, visible together.
+
+        Each part is written under the new version folder; a final empty
+        commit marker makes the version visible, so a reader sees all parts
+        of a version or none of them.
+        """
+        version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        for part, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{version}/{part}")
+        self.spark.range(0).write.mode("errorifexists").parquet(f"{version}/{_COMMIT}")
+        return self.read_group(name, list(parts))
+
+    def read_group(self, name: str, parts: list[str]) -> dict[str, DataFrame]:
+        path = self.current_version(name, marker=f"{_COMMIT}/{_SUCCESS}")
+        if path is None:
+            raise FileNotFoundError(f"group {name} has no committed version under {self.root}")
+        return {p: self.spark.read.parquet(f"{path}/{p}") for p in parts}
+
+    def current_version(self, name: str, marker: str = _SUCCESS) -> str | None:
         """Path of the newest committed version of ``name``, or None."""
         p, fs = _fs(self.spark, self.path(name))
         if not fs.exists(p):
             return None
         names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
         for v in names:
-            if v.startswith("v") and fs.exists(_fs(self.spark, f"{self.path(name)}/{v}/{_SUCCESS}")[0]):
+            if v.startswith("v") and fs.exists(_fs(self.spark, f"{self.path(name)}/{v}/{marker}")[0]):
                 return f"{self.path(name)}/{v}"
         return None
 

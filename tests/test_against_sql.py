@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from callwise.plans import accounts_jobs, generation, ledger_jobs, outreach, reference_sql as ref, reports
+from callwise.plans import (
+    accounts_jobs, analysis, generation, ledger_jobs, outreach, pipeline, reference_sql as ref, reports, streams,
+)
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -84,3 +86,22 @@ CASES.update(MORE_CASES)
 @pytest.mark.parametrize("name", sorted(MORE_CASES))
 def test_more_jobs_match_reference_sql(spark, name, folder):
     test_job_matches_reference_sql(spark, name, folder)
+
+
+PLAN_CASES = {
+    "segment_history": (analysis.segment_history, ref.SEGMENT_HISTORY_SQL),
+    "segment_transitions": (analysis.segment_transitions, ref.SEGMENT_TRANSITIONS_SQL),
+    "threshold_sweep": (analysis.threshold_sweep, ref.THRESHOLD_SWEEP_SQL),
+    "outreach_run": (pipeline.outreach_run, ref.OUTREACH_RUN_SQL),
+    "incremental_feature_refresh": (pipeline.incremental_feature_refresh, ref.INCREMENTAL_FEATURE_REFRESH_SQL),
+    "stream_txn_ingest": (streams.stream_txn_ingest, ref.STREAM_TXN_INGEST_SQL),
+    "stream_daily_activity": (streams.stream_daily_activity, ref.STREAM_DAILY_ACTIVITY_SQL),
+    "stream_customer_activity": (streams.stream_customer_activity, ref.STREAM_CUSTOMER_ACTIVITY_SQL),
+}
+CASES.update(PLAN_CASES)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(PLAN_CASES))
+def test_runs_and_streams_match_reference_sql(spark, name, folder):
+    test_job_matches_reference_sql(spark, name, folder)
