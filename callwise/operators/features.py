@@ -31,13 +31,16 @@ def zero_money() -> Column:
 def distinct_ledger(txns: DataFrame, drop_null_customer: bool = True) -> DataFrame:
     """The ledger with replayed rows (equal ``txn_id``) kept once.
 
-    Rows with a NULL ``customer_id`` are dropped first when asked; since a
-    replay is an exact copy, filtering before deduplicating gives the same
-    rows and lets the filter reach the scan.
+    A replay is an exact copy of its row, so the distinct rows of the
+    projected columns (which include ``txn_id``) are the rows by ``txn_id``;
+    a hash aggregate on the row finds them, combining copies map-side and
+    spreading rows evenly whatever the customer. Rows with a NULL
+    ``customer_id`` are dropped first when asked, so the filter reaches the
+    scan.
     """
     if drop_null_customer:
         txns = txns.where(F.col("customer_id").isNotNull())
-    return txns.dropDuplicates(["txn_id"])
+    return txns.distinct()
 
 
 # --- window predicates ------------------------------------------------------

@@ -93,13 +93,26 @@ def with_top_reason(segments: DataFrame, e: Eligibility, rules: Sequence[ReasonR
     return segments.withColumn(TOP, F.when(contactable_expr(e), top_reason(rules)))
 
 
+def kept_reason_rows(segments: DataFrame, e: Eligibility, rules: Sequence[ReasonRule],
+                     columns: Sequence[str]) -> DataFrame:
+    """``columns`` plus the kept rule's fields, one row per targeted customer.
+
+    The kept reason is unfolded with a generator rather than filtered on, so
+    the optimizer cannot copy the rule and segment expressions into a pushed
+    filter: each is evaluated once per customer.
+    """
+    kept = F.filter(F.array(F.when(contactable_expr(e), top_reason(rules))), lambda m: m.isNotNull())
+    return segments.select(*columns, F.inline(kept))
+
+
 def target_list(segments: DataFrame, e: Eligibility, rules: Sequence[ReasonRule], w: ScoreWeights) -> DataFrame:
     """One row per contactable customer matching a rule, under the most urgent one."""
-    top = with_top_reason(segments, e, rules).where(F.col(TOP).isNotNull())
-    return top.select(
+    cols = ["customer_id", "branch", "segment", "deposit_balance", "product_count", "days_since_last_txn",
+            "activity_ratio", "true_profile"]
+    return kept_reason_rows(segments, e, rules, cols).select(
         "customer_id", "branch", "segment", "deposit_balance", "product_count", "days_since_last_txn",
-        "activity_ratio", F.col(f"{TOP}.reason").alias("reason"), F.col(f"{TOP}.rationale").alias("rationale"),
-        priority_score_expr(F.col("deposit_balance"), F.col(f"{TOP}.urgency"), w).alias("priority_score"),
+        "activity_ratio", "reason", "rationale",
+        priority_score_expr(F.col("deposit_balance"), F.col("urgency"), w).alias("priority_score"),
         "true_profile")
 
 

@@ -73,8 +73,11 @@ def load_bank_tables(spark: SparkSession, data_dir: str, *, params_from_tables:
     from run_params and segment_thresholds unless ``params_from_tables`` is off."""
     cfg = config or OutreachConfig()
     if params_from_tables:
-        cfg = replace(cfg, windows=cfg.windows.with_as_of(read_run_params(spark, data_dir)),
-                      thresholds=read_thresholds(spark, data_dir))
+        # Both one-row tables in one small job.
+        both = read_input(spark, data_dir, "run_params").crossJoin(read_input(spark, data_dir, "segment_thresholds"))
+        row = _single_row(both, "run_params x segment_thresholds").asDict()
+        as_of = row.pop("as_of_date")
+        cfg = replace(cfg, windows=cfg.windows.with_as_of(as_of), thresholds=SegmentThresholds(**row))
     return BankTables(
         customers=read_input(spark, data_dir, "customers"),
         accounts=read_input(spark, data_dir, "accounts"),
