@@ -89,7 +89,7 @@ def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 customers with the most ledger rows: key skew before per-customer jobs."""
     chain = Chain.load(spark, data_dir)
-    return rep.hot_customers(chain.ledger.select("txn_id", "customer_id"))
+    return rep.hot_customers(distinct_ledger(chain.bank.txns.select("txn_id", "customer_id")))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
