@@ -18,7 +18,8 @@ IMAGE = ["customer_id", "account_type", "opened_date", "current_balance", "statu
 
 
 def distinct_feed(updates: DataFrame) -> DataFrame:
-    return updates.dropDuplicates(["update_id"])
+    """Feed rows with replays (equal update_id, equal rows) kept once."""
+    return updates.distinct()
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:

@@ -53,9 +53,11 @@ def input_checks(customers: DataFrame, accounts: DataFrame, txns: DataFrame, as_
                                     ("unknown_type", F.col("unknown_type")),
                                     ("unknown_status", F.col("unknown_status"))])))
 
-    replays = txns.groupBy("txn_id").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("replayed_rows"))
-    ledger = txns.dropDuplicates(["txn_id"])
+    # Replays are exact copies: one aggregation on the whole row gives both the
+    # distinct rows and how many copies each had.
+    copies = txns.groupBy(*txns.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    replays = copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("replayed_rows"))
+    ledger = copies.drop("_copies")
     late_cutoff = (F.unix_date("txn_date").cast("bigint") + 2) * F.lit(86_400_000_000)
     t_vals = ledger.agg(
         F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
@@ -81,9 +83,17 @@ def ledger_reject_reason(categories=LEDGER_CATEGORIES) -> Column:
             .when(~F.coalesce(F.col("category").isin(*categories), F.lit(False)), "unknown_category"))
 
 
+VALID = "valid"
+
+
+def tag_ledger(txns: DataFrame) -> DataFrame:
+    """Each txn_id once, with ``outcome``: 'valid' or the first failing test."""
+    return txns.distinct().withColumn("outcome", F.coalesce(ledger_reject_reason(), F.lit(VALID)))
+
+
 def split_ledger(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with ``reason``), each txn_id once."""
-    tagged = txns.dropDuplicates(["txn_id"]).withColumn("reason", ledger_reject_reason())
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.where(F.col("reason").isNotNull())
+    tagged = tag_ledger(txns)
+    clean = tagged.where(F.col("outcome") == VALID).drop("outcome")
+    quarantine = tagged.where(F.col("outcome") != VALID).withColumnRenamed("outcome", "reason")
     return clean, quarantine

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callwise.operators import ledger_series as series
 from callwise.operators import quality
 from callwise.operators import synth
 from callwise.operators.features import distinct_ledger
+from callwise.sources.schemas import TXNS_SCHEMA
 from callwise.sources.storage import TableStore
 from callwise.sources.tables import read_input, read_run_params
 
@@ -48,9 +50,22 @@ def input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean ledger (each valid txn_id once) and its quarantine of
-    invalid rows with the first failing test; return the clean ledger."""
-    clean, quarantine = quality.split_ledger(read_input(spark, data_dir, "txns"))
+    invalid rows with the first failing test; return the clean ledger.
+
+    One pass: the ledger version is partitioned by ``outcome``, so the clean
+    ledger is its ``outcome=valid`` folder and the quarantine is every other
+    folder, whose name carries the reason (null_customer, null_amount,
+    unknown_category). Both become visible together.
+    """
+    tagged = quality.tag_ledger(read_input(spark, data_dir, "txns"))
     store = TableStore.for_dataset(spark, data_dir)
-    store.write("txns_quarantine", quarantine)
-    return store.write("txns_clean", clean)
+    store.write("txns_ingested", tagged, partition_by=["outcome"])
+    version = store.current_version("txns_ingested")
+    return spark.read.schema(TXNS_SCHEMA).parquet(f"{version}/outcome={quality.VALID}")
+
+
+def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows the last ingestion quarantined, with their reason."""
+    table = TableStore.for_dataset(spark, data_dir).read("txns_ingested")
+    return table.where(F.col("outcome") != quality.VALID).withColumnRenamed("outcome", "reason")
 

@@ -98,3 +98,19 @@ def test_profile_classifier_meets_quality_bars(spark):
     assert dormant.where("predicted_profile = 'dormant'").count() / dormant.count() >= 0.80
     assert preds.count() == customers.count()
     assert held.count() == customers.where(F.col("customer_id") % 5 == 0).count()
+
+
+def test_ingestion_quarantines_each_invalid_row_once(spark):
+    from callwise.plans import ledger_jobs
+
+    path = data_dir("odd")
+    clean = ledger_jobs.ingest_txns(spark, path)
+    q = ledger_jobs.quarantine(spark, path)
+    txns = spark.read.parquet(f"{path}/txns.parquet")
+    distinct_ids = txns.select("txn_id").distinct().count()
+    assert clean.count() + q.count() == distinct_ids
+    assert q.select("txn_id").distinct().count() == q.count()
+    assert {r.reason for r in q.select("reason").distinct().collect()} <= {
+        "null_customer", "null_amount", "unknown_category"}
+    bad_first = q.where("reason = 'null_amount' AND customer_id IS NULL").count()
+    assert bad_first == 0
