@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from callwise.config import Eligibility, ReasonRule, SegmentThresholds, Windows
 from callwise.functions import div_half_up, month_diff, ratio_half_up, utc_date
-from callwise.operators.features import distinct_ledger, is_prior, is_recent, zero_money
+from callwise.operators.features import distinct_ledger, holdings, is_prior, is_recent, zero_money
 from callwise.operators.segments import segment_expr
 from callwise.operators.targeting import contactable_expr, top_reason
 
@@ -35,13 +35,20 @@ def month_end_before(day: dt.date, months: int) -> dt.date:
     return dt.date(y, m + 1, 1) - dt.timedelta(days=1)
 
 
-def segments_as_of(customers: DataFrame, txns: DataFrame, dates: Sequence[dt.date],
-                   t: SegmentThresholds, windows: Windows) -> DataFrame:
-    """(as_of_date, customer_id, segment) for every date and every customer
-    joined on or before it, using only ledger rows posted by that date."""
-    ledger = (distinct_ledger(txns.select("txn_id", "customer_id", "txn_date", "amount", "posted_at"))
+def decision_rows_as_of(customers: DataFrame, txns: DataFrame, dates: Sequence[dt.date], windows: Windows,
+                        holdings: DataFrame | None = None) -> DataFrame:
+    """The decision inputs of every customer at every date they had joined by.
+
+    One row per (as_of_date, customer_id) with tenure_months,
+    days_since_last_txn, txn_prior, activity_ratio, inflow_ratio and the
+    salary credit counts, each computed from ledger rows posted by that date.
+    With ``holdings`` (one row per customer, no history), its columns are
+    joined once per customer before the dates are unfolded.
+    """
+    ledger = (distinct_ledger(txns.select("txn_id", "customer_id", "txn_date", "category", "amount", "posted_at"))
               .withColumn("_posted_day", utc_date("posted_at")))
     amount = F.col("amount")
+    salary = F.col("category") == windows.salary_category
     aggs = []
     for i, d in enumerate(dates):
         w = windows.with_as_of(d)
@@ -50,9 +57,15 @@ def segments_as_of(customers: DataFrame, txns: DataFrame, dates: Sequence[dt.dat
                  F.count_if(known & is_recent(w)).alias(f"recent_{i}"),
                  F.count_if(known & is_prior(w)).alias(f"prior_{i}"),
                  F.sum(F.when(known & is_recent(w) & (amount > 0), amount)).alias(f"in_recent_{i}"),
-                 F.sum(F.when(known & is_prior(w) & (amount > 0), amount)).alias(f"in_prior_{i}")]
+                 F.sum(F.when(known & is_prior(w) & (amount > 0), amount)).alias(f"in_prior_{i}"),
+                 F.count_if(known & salary & is_recent(w)).alias(f"sal_recent_{i}"),
+                 F.count_if(known & salary & is_prior(w)).alias(f"sal_prior_{i}")]
     per = ledger.groupBy("customer_id").agg(*aggs)
     base = customers.select("customer_id", "joined_date").join(per, "customer_id", "left")
+    kept = ["customer_id"]
+    if holdings is not None:
+        base = base.join(holdings, "customer_id", "left")
+        kept += [c for c in holdings.columns if c != "customer_id"]
     long0 = F.lit(0).cast("bigint")
     states = []
     for i, d in enumerate(dates):
@@ -67,9 +80,37 @@ def segments_as_of(customers: DataFrame, txns: DataFrame, dates: Sequence[dt.dat
             days.alias("days_since_last_txn"),
             prior.alias("txn_prior"),
             ratio_half_up(recent, prior, 3).alias("activity_ratio"),
-            ratio_half_up(in_recent, in_prior, 3, unit_scale=2).alias("inflow_ratio"))))
-    unfolded = base.select("customer_id", F.inline(F.filter(F.array(*states), lambda s: s.isNotNull())))
-    return unfolded.select("as_of_date", "customer_id", segment_expr(t).alias("segment"))
+            ratio_half_up(in_recent, in_prior, 3, unit_scale=2).alias("inflow_ratio"),
+            F.coalesce(F.col(f"sal_recent_{i}"), long0).alias("salary_credits_recent"),
+            F.coalesce(F.col(f"sal_prior_{i}"), long0).alias("salary_credits_prior"))))
+    return base.select(*kept, F.inline(F.filter(F.array(*states), lambda s: s.isNotNull())))
+
+
+def segments_as_of(customers: DataFrame, txns: DataFrame, dates: Sequence[dt.date],
+                   t: SegmentThresholds, windows: Windows) -> DataFrame:
+    """(as_of_date, customer_id, segment) for every date and every customer
+    joined on or before it, using only ledger rows posted by that date."""
+    rows = decision_rows_as_of(customers, txns, dates, windows)
+    return rows.select("as_of_date", "customer_id", segment_expr(t).alias("segment"))
+
+
+def reason_history(customers: DataFrame, accounts: DataFrame, txns: DataFrame, dates: Sequence[dt.date],
+                   t: SegmentThresholds, e: Eligibility, rules: Sequence[ReasonRule], windows: Windows) -> DataFrame:
+    """Targets and deposits per kept reason at every date: how the call list
+    would have looked at each month end. Holdings are the book as stored."""
+    held = holdings(accounts)
+    defaults = {"product_count": F.lit(0).cast("bigint"), "has_savings": F.lit(False),
+                "has_credit_card": F.lit(False), "has_loan": F.lit(False)}
+    rows = decision_rows_as_of(customers, txns, dates, windows, held)
+    filled = rows.select(*[F.coalesce(F.col(c), defaults.get(c, zero_money())).alias(c)
+                           if c in held.columns and c != "customer_id" else F.col(c) for c in rows.columns])
+    decided = filled.withColumn("segment", segment_expr(t))
+    kept = F.when(contactable_expr(e), top_reason(rules)["reason"])
+    return (decided.select("as_of_date", "deposit_balance", kept.alias("reason"))
+            .where(F.col("reason").isNotNull())
+            .groupBy("as_of_date", "reason")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum("deposit_balance").cast("decimal(18,2)").alias("deposits")))
 
 
 def segment_transitions(history: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFrame:

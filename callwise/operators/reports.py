@@ -8,6 +8,7 @@ total use a one-row aggregate joined by broadcast, whose size is one row.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +19,6 @@ from callwise.functions import branch_key, div_half_up, utc_date, utc_midnight_m
 from callwise.operators.targeting import TOP, contactable_expr, ranked_top, rule_matches, with_top_reason
 from callwise.sources.schemas import MONEY
 
-import datetime as dt
-
 
 def _pct(part: Column, whole: Column, scale: int = 1) -> Column:
     return div_half_up(part * F.lit(100), whole, scale).cast("double")
@@ -110,8 +109,7 @@ def reason_lift(targets: DataFrame, customers: DataFrame) -> DataFrame:
     label_counts = [F.count_if(F.col("true_profile") == lab).alias(f"n_{lab}") for lab in PROFILE_LABELS]
     per = targets.groupBy("reason").agg(F.count(F.lit(1)).alias("targets"), *label_counts)
     base = customers.agg(F.count(F.lit(1)).alias("population"),
-                         *[c.alias(f"b_{lab}") for c, lab in
-                           zip([F.count_if(F.col("true_profile") == lab) for lab in PROFILE_LABELS], PROFILE_LABELS)])
+                         *[F.count_if(F.col("true_profile") == lab).alias(f"b_{lab}") for lab in PROFILE_LABELS])
     stacked = per.crossJoin(F.broadcast(base)).select(
         "reason", "targets", "population",
         F.explode(F.array(*[F.struct(F.lit(lab).alias("true_profile"), F.col(f"n_{lab}").alias("customers"),

@@ -40,6 +40,15 @@ def segment_history(spark: SparkSession, data_dir: str, dates: list[dt.date] | N
             .select("as_of_date", "customer_id", "segment"))
 
 
+def reason_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets and deposits per kept reason at each month end of the last year,
+    from ledger rows posted by then: how stable the call list is."""
+    chain = Chain.load(spark, data_dir)
+    c = chain.config
+    return backtest.reason_history(chain.bank.customers, chain.bank.accounts, chain.bank.txns,
+                                   _history_dates(c.windows.as_of), c.thresholds, c.eligibility, c.rules, c.windows)
+
+
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between segments from the previous quarter end to the as-of date."""
     chain = Chain.load(spark, data_dir)

@@ -36,7 +36,15 @@ def run_outreach(chain: Chain, store: TableStore) -> DataFrame:
     store.write("segment_summary", rep.segment_summary(segments))
     store.write("reason_summary", rep.reason_summary(targets))
     store.write("reason_validation", rep.reason_validation(targets))
-    return store.write("call_list", tgt.call_list(targets, c.call_list_size)).orderBy("rank")
+    calls = store.write("call_list", tgt.call_list(targets, c.call_list_size))
+    # Session views over the written tables, for analysts working in SQL.
+    for name, df in (("customer_features", features), ("customer_segments", segments), ("target_list", targets),
+                     ("call_list", calls)):
+        df.createOrReplaceTempView(name)
+    tgt.contactable(segments, c.eligibility).createOrReplaceTempView("contactable")
+    tgt.candidate_reasons(tgt.contactable(segments, c.eligibility), c.rules).createOrReplaceTempView(
+        "candidate_reasons")
+    return calls.orderBy("rank")
 
 
 def outreach_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -535,3 +535,51 @@ FROM activity""")
 OUTREACH_RUN_SQL = CALL_LIST_SQL
 
 INCREMENTAL_FEATURE_REFRESH_SQL = CUSTOMER_FEATURES_SQL
+
+REASON_HISTORY_SQL = _with(f"""
+, dates AS (SELECT CAST(last_day(DATE '2025-10-01' + to_months(CAST(i AS INTEGER))) AS DATE) AS d FROM range(0, 12) t(i)),
+posted AS (SELECT DISTINCT txn_id, customer_id, txn_date, category, amount, posted_at
+           FROM txns WHERE customer_id IS NOT NULL),
+dact AS (
+    SELECT d.d, l.customer_id, max(l.txn_date) AS last_txn_date,
+           count(*) FILTER (WHERE date_diff('day', l.txn_date, d.d) < 90) AS txn_recent,
+           count(*) FILTER (WHERE date_diff('day', l.txn_date, d.d) BETWEEN 90 AND 179) AS txn_prior,
+           coalesce(sum(l.amount) FILTER (WHERE l.amount > 0 AND date_diff('day', l.txn_date, d.d) < 90), 0) AS inflow_recent,
+           coalesce(sum(l.amount) FILTER (WHERE l.amount > 0 AND date_diff('day', l.txn_date, d.d) BETWEEN 90 AND 179), 0) AS inflow_prior,
+           count(*) FILTER (WHERE l.category = 'salary' AND date_diff('day', l.txn_date, d.d) < 90) AS sal_recent,
+           count(*) FILTER (WHERE l.category = 'salary' AND date_diff('day', l.txn_date, d.d) BETWEEN 90 AND 179) AS sal_prior
+    FROM dates d JOIN posted l ON {_UTC_DAY.format(c='l.posted_at')} <= d.d
+    GROUP BY d.d, l.customer_id),
+dfeat AS (
+    SELECT d.d AS as_of_date, c.customer_id,
+           date_diff('month', c.joined_date, d.d) AS tenure_months,
+           coalesce(date_diff('day', a.last_txn_date, d.d), 9999) AS days_since_last_txn,
+           coalesce(a.txn_prior, 0) AS txn_prior,
+           {_half_up('coalesce(a.txn_recent, 0)', 'coalesce(a.txn_prior, 0)', 3)} AS activity_ratio,
+           {_half_up(_cents('coalesce(a.inflow_recent, 0)'), _cents('coalesce(a.inflow_prior, 0)'), 3)} AS inflow_ratio,
+           coalesce(a.sal_recent, 0) AS sal_recent, coalesce(a.sal_prior, 0) AS sal_prior,
+           coalesce(h.product_count, 0) AS product_count, coalesce(h.has_savings, false) AS has_savings,
+           coalesce(h.checking_balance, 0) AS checking_balance, coalesce(h.deposit_balance, 0) AS deposit_balance
+    FROM dates d JOIN customers c ON c.joined_date <= d.d
+    LEFT JOIN dact a ON a.d = d.d AND a.customer_id = c.customer_id
+    LEFT JOIN holdings h ON h.customer_id = c.customer_id),
+dseg AS (
+    SELECT f.*,
+           CASE WHEN f.tenure_months < th.new_customer_months THEN 'New'
+                WHEN f.days_since_last_txn >= th.dormant_days THEN 'Dormant'
+                WHEN f.activity_ratio < th.cooling_activity_ratio
+                     AND f.txn_prior >= th.min_prior_txns_for_trend THEN 'Cooling'
+                WHEN f.activity_ratio >= th.growing_activity_ratio
+                     OR f.inflow_ratio >= th.growing_inflow_ratio THEN 'Growing'
+                ELSE 'Stable' END AS segment
+    FROM dfeat f CROSS JOIN th),
+dkept AS (
+    SELECT as_of_date, deposit_balance,
+           CASE WHEN segment = 'Cooling' AND deposit_balance >= 5000 THEN 'ATTRITION_RISK'
+                WHEN sal_prior >= 2 AND sal_recent = 0 AND deposit_balance >= 1000 THEN 'SALARY_LOST'
+                WHEN segment = 'Dormant' THEN 'REACTIVATE'
+                WHEN checking_balance >= 15000 AND NOT has_savings AND days_since_last_txn < 60 THEN 'IDLE_CASH'
+                WHEN segment = 'Growing' AND product_count = 1 THEN 'CROSS_SELL' END AS reason
+    FROM dseg WHERE tenure_months >= 6 AND deposit_balance >= 500)
+SELECT as_of_date, reason, CAST(count(*) AS BIGINT) AS customers, CAST(sum(deposit_balance) AS DECIMAL(18,2)) AS deposits
+FROM dkept WHERE reason IS NOT NULL GROUP BY 1, 2""").replace("targets)\n, dates AS", "targets),\ndates AS")

@@ -92,6 +92,7 @@ PLAN_CASES = {
     "segment_history": (analysis.segment_history, ref.SEGMENT_HISTORY_SQL),
     "segment_transitions": (analysis.segment_transitions, ref.SEGMENT_TRANSITIONS_SQL),
     "threshold_sweep": (analysis.threshold_sweep, ref.THRESHOLD_SWEEP_SQL),
+    "reason_history": (analysis.reason_history, ref.REASON_HISTORY_SQL),
     "outreach_run": (pipeline.outreach_run, ref.OUTREACH_RUN_SQL),
     "incremental_feature_refresh": (pipeline.incremental_feature_refresh, ref.INCREMENTAL_FEATURE_REFRESH_SQL),
     "stream_txn_ingest": (streams.stream_txn_ingest, ref.STREAM_TXN_INGEST_SQL),
