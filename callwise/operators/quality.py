@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callwise.config import ACCOUNT_STATUSES, ACCOUNT_TYPES, LEDGER_CATEGORIES
-from callwise.functions import utc_midnight_micros
 
 
 def _rows(tbl: str, checks: list[tuple[str, Column]]) -> Column:

@@ -20,7 +20,6 @@ from callwise.config import Eligibility, ReasonRule, ScoreWeights
 from callwise.functions import div_half_up
 from callwise.sources.schemas import RATIO_LIMIT
 
-MATCHES = "_matches"
 TOP = "_top"
 
 
