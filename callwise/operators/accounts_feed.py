@@ -10,9 +10,11 @@ change nothing. Picking the winner is a ``max`` over a struct ordered by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callwise.operators.synth import ordered_ids
+
 ACCOUNT_COLUMNS = ["account_id", "customer_id", "account_type", "opened_date", "current_balance", "status"]
 IMAGE = ["customer_id", "account_type", "opened_date", "current_balance", "status"]
 
@@ -49,6 +51,14 @@ def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     distinct feed row follows in (updated_at, update_id) order. valid_to is
     the next version's valid_from; only a last version that is not a delete
     is current.
+
+    A window partitioned by account would put all versions of one account in
+    one task, so an account owning a large share of the feed would stall the
+    job. Instead every version gets its position in the global order
+    (account, source, valid_from, update_id), computed over range partitions
+    that split a busy account across tasks. An account's first and last
+    positions come from a map-side combined aggregate, and the next version is
+    found by an equi-join on position + 1, which is unique per row.
     """
     base = accounts.select("account_id", F.lit(0).alias("_src"), F.lit("base").alias("op"),
                            F.lit(None).cast("timestamp").alias("valid_from"),
@@ -56,12 +66,14 @@ def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     feed = distinct_feed(updates).select("account_id", F.lit(1).alias("_src"), "op",
                                          F.col("updated_at").alias("valid_from"), "update_id", "status",
                                          "current_balance")
-    order = Window.partitionBy("account_id").orderBy("_src", "valid_from", "update_id")
-    last = Window.partitionBy("account_id")
-    versions = base.unionByName(feed).select(
-        "*", (F.row_number().over(order) - 1).cast("int").alias("version"),
-        F.lead("valid_from").over(order).alias("valid_to"),
-        F.count(F.lit(1)).over(last).alias("_n"))
-    return versions.select(
-        "account_id", "version", "op", "valid_from", "valid_to", "status", "current_balance",
-        ((F.col("version") == F.col("_n") - 1) & (F.col("op") != "delete")).alias("is_current"))
+    order = [F.col(c).asc() for c in ("account_id", "_src", "valid_from", "update_id")]
+    versions = ordered_ids(base.unionByName(feed), order, "_seq")
+    bounds = versions.groupBy("account_id").agg(F.min("_seq").alias("_first"), F.max("_seq").alias("_last"))
+    following = versions.select((F.col("_seq") - 1).alias("_seq"), F.col("account_id").alias("_next_account"),
+                                F.col("valid_from").alias("_next_from"))
+    joined = versions.join(bounds, "account_id").join(following, "_seq", "left")
+    return joined.select(
+        "account_id", (F.col("_seq") - F.col("_first")).cast("int").alias("version"), "op", "valid_from",
+        F.when(F.col("_next_account") == F.col("account_id"), F.col("_next_from")).alias("valid_to"),
+        "status", "current_balance",
+        ((F.col("_seq") == F.col("_last")) & (F.col("op") != "delete")).alias("is_current"))

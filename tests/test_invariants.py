@@ -114,3 +114,47 @@ def test_ingestion_quarantines_each_invalid_row_once(spark):
         "null_customer", "null_amount", "unknown_category"}
     bad_first = q.where("reason = 'null_amount' AND customer_id IS NULL").count()
     assert bad_first == 0
+
+
+def test_account_history_with_one_busy_account(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from callwise.operators import accounts_feed
+
+    # Made-up account book and change feed: account 1 carries a third of all
+    # feed rows, with replays and a delete in the middle; account 3 has no feed.
+    base = dt.datetime(2026, 1, 1)
+    accounts = spark.createDataFrame(
+        [(a, 100 + a, "checking", dt.date(2020, 1, 1), Decimal("10.00"), "open") for a in (1, 2, 3)] +
+        [(2 + 10 * k, 200 + k, "savings", dt.date(2021, 1, 1), Decimal("5.00"), "open") for k in range(1, 21)],
+        "account_id long, customer_id long, account_type string, opened_date date, "
+        "current_balance decimal(18,2), status string")
+    feed = []
+    uid = 0
+    for i in range(60):
+        uid += 1
+        op = "delete" if i == 30 else "upsert"
+        feed.append((uid, 1, op, base + dt.timedelta(hours=i), 101, "checking", dt.date(2020, 1, 1),
+                     Decimal(i), "open"))
+    for k in range(1, 21):
+        for j in range(6):
+            uid += 1
+            feed.append((uid, 2 + 10 * k, "upsert", base + dt.timedelta(days=j), 200 + k, "savings",
+                         dt.date(2021, 1, 1), Decimal(j), "closed" if j == 5 else "open"))
+    feed += feed[:7]  # replayed rows
+    updates = spark.createDataFrame(
+        feed, "update_id long, account_id long, op string, updated_at timestamp, customer_id long, "
+              "account_type string, opened_date date, current_balance decimal(18,2), status string")
+    got = accounts_feed.account_history(accounts.repartition(3), updates.repartition(5)).collect()
+
+    expected = []
+    unique = sorted(set(feed), key=lambda r: (r[1], r[3], r[0]))
+    for acc in accounts.collect():
+        rows = [(None, "base", None, acc.status, acc.current_balance)]
+        rows += [(r[0], r[2], r[3], r[8], r[7]) for r in unique if r[1] == acc.account_id]
+        for v, (_, op, start, status, bal) in enumerate(rows):
+            nxt = rows[v + 1][2] if v + 1 < len(rows) else None
+            current = v == len(rows) - 1 and op != "delete"
+            expected.append((acc.account_id, v, op, start, nxt, status, bal, current))
+    assert sorted(tuple(r) for r in got) == sorted(expected)
