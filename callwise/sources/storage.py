@@ -42,7 +42,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop path object and file system for ``path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -95,12 +96,12 @@ class TableStore:
 
     def current_version(self, name: str, marker: str = _SUCCESS) -> str | None:
         """Path of the newest committed version of ``name``, or None."""
-        p, fs = _fs(self.spark, self.path(name))
+        p, fs = hadoop_fs(self.spark, self.path(name))
         if not fs.exists(p):
             return None
         names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
         for v in names:
-            if v.startswith("v") and fs.exists(_fs(self.spark, f"{self.path(name)}/{v}/{marker}")[0]):
+            if v.startswith("v") and fs.exists(hadoop_fs(self.spark, f"{self.path(name)}/{v}/{marker}")[0]):
                 return f"{self.path(name)}/{v}"
         return None
 

@@ -11,9 +11,11 @@ and overwrites its own partial output, and no row is lost or counted twice.
 * ``ingest``: valid rows appended to a clean ledger, invalid rows to a
   quarantine, each batch written to its own ``batch_id=`` folder.
 * ``daily_activity`` and ``customer_activity``: streaming aggregations in
-  update mode. Each update carries the full current value of its key, so the
-  sink upserts by replacing those keys in the table (copy-on-write, one new
-  table version per batch); a replayed batch writes the same values again.
+  update mode. Each update carries the full current value of its key; a batch
+  writes only its updates to an update log (see ``keyed_updates``), so its
+  cost follows the batch, not the table, and a replayed batch writes the same
+  values again. The log is folded into a new table version when the run has
+  caught up.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from callwise.operators.ledger_series import daily_activity as daily_rows
 from callwise.operators.quality import ledger_reject_reason
 from callwise.sources.schemas import TXNS_SCHEMA
 from callwise.sources.storage import TableStore
+from callwise.streaming.keyed_updates import KeyedUpdates
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -62,6 +65,15 @@ def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], c
     return writer.start()
 
 
+def _run_folded(agg: DataFrame, table: KeyedUpdates, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
+    """Run an update-mode aggregation into ``table``'s update log; once caught
+    up, fold the log into a new table version."""
+    query = _run(agg, "update", table.sink, checkpoint, until_caught_up)
+    if until_caught_up:
+        table.fold()
+    return query
+
+
 def distinct_rows(stream: DataFrame) -> DataFrame:
     """Each txn_id once, however late its replay arrives."""
     return stream.dropDuplicates(["txn_id"])
@@ -84,29 +96,13 @@ def ingest(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint:
     return _run(tagged, "append", sink, checkpoint, until_caught_up)
 
 
-def upsert_sink(store: TableStore, table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink replacing the batch's keys in ``table`` with their new values."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        if store.exists(table):
-            current = store.read(table)
-            merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        store.write(table, merged)
-        batch.unpersist()
-
-    return sink
-
-
 def daily_activity(stream: DataFrame, store: TableStore, table: str, checkpoint: str,
                    until_caught_up: bool = True) -> StreamingQuery:
     """Keep rows, inflow and outflow per (customer, booking day) current; a late
     row updates its own booking day."""
     rows = distinct_rows(stream).where(F.col("customer_id").isNotNull())
-    return _run(daily_rows(rows), "update", upsert_sink(store, table, ["customer_id", "txn_date"]), checkpoint,
-                until_caught_up)
+    return _run_folded(daily_rows(rows), KeyedUpdates(store, table, ["customer_id", "txn_date"]), checkpoint,
+                       until_caught_up)
 
 
 def customer_activity(stream: DataFrame, w: Windows, store: TableStore, table: str, checkpoint: str,
@@ -115,4 +111,4 @@ def customer_activity(stream: DataFrame, w: Windows, store: TableStore, table: s
     rows = distinct_rows(stream).where(F.col("customer_id").isNotNull())
     agg = rows.groupBy("customer_id").agg(*feat.activity_count_aggs(w), *feat.salary_credit_aggs(w),
                                           *feat.recency_aggs())
-    return _run(agg, "update", upsert_sink(store, table, ["customer_id"]), checkpoint, until_caught_up)
+    return _run_folded(agg, KeyedUpdates(store, table, ["customer_id"]), checkpoint, until_caught_up)

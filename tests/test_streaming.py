@@ -73,3 +73,27 @@ def test_customer_activity_matches_batch_windows(spark):
     want = ledger.groupBy("customer_id").agg(*feat.activity_count_aggs(w), *feat.salary_credit_aggs(w),
                                              *feat.recency_aggs())
     assert _rows(store.read("activity").select(*want.columns)) == _rows(want)
+
+
+def test_update_log_keeps_the_newest_value_per_key(spark):
+    from callwise.streaming.keyed_updates import KeyedUpdates
+
+    root = tempfile.mkdtemp(prefix="updates-", dir="/tmp")
+    store = TableStore(spark, root)
+    table = KeyedUpdates(store, "t", ["k"])
+    schema = "k long, v long, note string"
+    # Made-up update batches: key 1 changes in every batch, key 3 only once.
+    batches = [[(1, 10, "a"), (2, 20, "a")], [(1, 11, "b"), (3, 30, "b")], [(1, 12, "c"), (2, 21, None)]]
+    for i, rows in enumerate(batches[:2]):
+        table.sink(spark.createDataFrame(rows, schema), i)
+    table.sink(spark.createDataFrame(batches[1], schema), 1)  # a replayed batch
+    assert _rows(table.current()) == [(1, 11, "b"), (2, 20, "a"), (3, 30, "b")]
+    assert _rows(table.fold()) == [(1, 11, "b"), (2, 20, "a"), (3, 30, "b")]
+    table.sink(spark.createDataFrame(batches[2], schema), 2)
+    want = [(1, 12, "c"), (2, 21, None), (3, 30, "b")]
+    assert _rows(table.current()) == want
+    # A fold whose marker write was lost merges the later batches again.
+    store.write("t", table.current())
+    assert _rows(table.current()) == want
+    assert _rows(table.fold()) == want
+    assert table.fold().columns == ["k", "v", "note"]
