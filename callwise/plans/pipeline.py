@@ -19,7 +19,7 @@ from callwise.operators import segments as seg
 from callwise.operators import targeting as tgt
 from callwise.functions import utc_midnight_micros
 from callwise.plans.chain import Chain
-from callwise.sources.storage import TableStore
+from callwise.sources.storage import GROUP_MARKER, TableStore
 
 
 def run_outreach(chain: Chain, store: TableStore) -> DataFrame:
@@ -79,8 +79,17 @@ class FeatureRefresher:
     activity to the affected customers and rewrites only those customers'
     feature rows, so the table always equals a full rebuild over every row
     seen so far, and a repeated refresh changes nothing.
+
+    The id list is append-only: a build stores every id it counted, and each
+    refresh stores only the ids it added, so a refresh writes in proportion to
+    its new rows. The ids counted so far are the parts of the committed
+    versions back to the latest build.
     """
 
+    GROUP = "features_refresh"
+    PARTS = ["customer_features", "activity_state"]
+    BASE_IDS, NEW_IDS = "seen_txns_base", "seen_txns_new"
+
     def __init__(self, chain: Chain, store: TableStore):
         self.chain, self.store = chain, store
         self.w = chain.config.windows
@@ -89,7 +98,15 @@ class FeatureRefresher:
         return feat.distinct_ledger(txns.select("txn_id", "customer_id", "txn_date", "category", "amount",
                                                 "channel"))
 
-    PARTS = ["customer_features", "activity_state", "seen_txns"]
+    def _seen_ids(self) -> DataFrame:
+        paths = []
+        for version in self.store.committed_versions(self.GROUP, marker=GROUP_MARKER):
+            if self.store.has_part(version, self.NEW_IDS):
+                paths.append(f"{version}/{self.NEW_IDS}")
+            elif self.store.has_part(version, self.BASE_IDS):
+                paths.append(f"{version}/{self.BASE_IDS}")
+                return self.store.spark.read.parquet(*paths)
+        raise FileNotFoundError(f"{self.GROUP} has no committed build under {self.store.root}")
 
     def build(self, txns: DataFrame) -> DataFrame:
         """Full build from ``txns``; replaces the table and its state."""
@@ -97,20 +114,24 @@ class FeatureRefresher:
         state = feat.customer_activity(ledger, self.w)
         bank = self.chain.bank
         features = feat.assemble_features(bank.customers, feat.holdings(bank.accounts), state, self.w)
-        out = self.store.write_group("features_refresh", {
-            "customer_features": features, "activity_state": state, "seen_txns": ledger.select("txn_id")})
+        out = self.store.write_group(self.GROUP, {
+            "customer_features": features, "activity_state": state, self.BASE_IDS: ledger.select("txn_id")})
         return out["customer_features"]
 
     def refresh(self, txns: DataFrame) -> DataFrame:
         """Apply ledger rows not yet counted; returns the refreshed table.
 
-        The new table, state and id list are committed as one version, so a
+        The new table, state and added ids are committed as one version, so a
         refresh stopped part-way leaves the previous version in place and
-        running it again counts nothing twice.
+        running it again counts nothing twice. Ids already counted are found
+        by a semi-join of the stored ids with the arriving ids, whose side is
+        the small one, and then removed from the arrivals.
         """
-        cur = self.store.read_group("features_refresh", self.PARTS)
-        seen, old_state, old_features = cur["seen_txns"], cur["activity_state"], cur["customer_features"]
-        new_rows = self._ledger(txns).join(seen, "txn_id", "left_anti")
+        cur = self.store.read_group(self.GROUP, self.PARTS)
+        old_state, old_features = cur["activity_state"], cur["customer_features"]
+        arrived = self._ledger(txns)
+        counted = self._seen_ids().join(arrived.select("txn_id"), "txn_id", "left_semi")
+        new_rows = arrived.join(counted, "txn_id", "left_anti")
         delta = feat.customer_activity(new_rows, self.w)
         affected = delta.select("customer_id")
         touched = merge_activity(old_state.join(affected, "customer_id", "left_semi"), delta)
@@ -119,9 +140,8 @@ class FeatureRefresher:
                                          feat.holdings(bank.accounts), touched, self.w)
         features = old_features.join(affected, "customer_id", "left_anti").unionByName(rebuilt)
         state = old_state.join(affected, "customer_id", "left_anti").unionByName(touched)
-        out = self.store.write_group("features_refresh", {
-            "customer_features": features, "activity_state": state,
-            "seen_txns": seen.unionByName(new_rows.select("txn_id"))})
+        out = self.store.write_group(self.GROUP, {
+            "customer_features": features, "activity_state": state, self.NEW_IDS: new_rows.select("txn_id")})
         return out["customer_features"]
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "spark.callwise.output.dir"
 _SUCCESS = "_SUCCESS"
 _COMMIT = "_commit"
+GROUP_MARKER = f"{_COMMIT}/{_SUCCESS}"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -89,21 +90,29 @@ class TableStore:
         return self.read_group(name, list(parts))
 
     def read_group(self, name: str, parts: list[str]) -> dict[str, DataFrame]:
-        path = self.current_version(name, marker=f"{_COMMIT}/{_SUCCESS}")
+        path = self.current_version(name, marker=GROUP_MARKER)
         if path is None:
             raise FileNotFoundError(f"group {name} has no committed version under {self.root}")
         return {p: self.spark.read.parquet(f"{path}/{p}") for p in parts}
 
-    def current_version(self, name: str, marker: str = _SUCCESS) -> str | None:
-        """Path of the newest committed version of ``name``, or None."""
+    def committed_versions(self, name: str, marker: str = _SUCCESS) -> list[str]:
+        """Paths of the committed versions of ``name``, newest first."""
         p, fs = hadoop_fs(self.spark, self.path(name))
         if not fs.exists(p):
-            return None
+            return []
         names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
-        for v in names:
-            if v.startswith("v") and fs.exists(hadoop_fs(self.spark, f"{self.path(name)}/{v}/{marker}")[0]):
-                return f"{self.path(name)}/{v}"
-        return None
+        return [f"{self.path(name)}/{v}" for v in names
+                if v.startswith("v") and fs.exists(hadoop_fs(self.spark, f"{self.path(name)}/{v}/{marker}")[0])]
+
+    def current_version(self, name: str, marker: str = _SUCCESS) -> str | None:
+        """Path of the newest committed version of ``name``, or None."""
+        versions = self.committed_versions(name, marker)
+        return versions[0] if versions else None
+
+    def has_part(self, version: str, part: str) -> bool:
+        """Whether the committed group version at ``version`` holds ``part``."""
+        p, fs = hadoop_fs(self.spark, f"{version}/{part}/{_SUCCESS}")
+        return fs.exists(p)
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callwise.operators import synth
 from callwise.plans import analysis, pipeline, reports
 from callwise.plans.chain import Chain
-from callwise.sources.storage import TableStore
+from callwise.sources.storage import GROUP_MARKER, TableStore
 from tests.conftest import data_dir
 
 
@@ -158,3 +158,22 @@ def test_account_history_with_one_busy_account(spark):
             current = v == len(rows) - 1 and op != "delete"
             expected.append((acc.account_id, v, op, start, nxt, status, bal, current))
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_refresh_in_steps_with_replays_equals_a_full_build(spark):
+    import tempfile
+
+    path = data_dir("odd")
+    chain = Chain.load(spark, path)
+    txns = chain.bank.txns
+    store = TableStore(spark, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
+    refresher = pipeline.FeatureRefresher(chain, store)
+    day = F.dayofmonth("txn_date")
+    refresher.build(txns.where(day <= 10))
+    refresher.refresh(txns.where((day > 5) & (day <= 20)))  # days 6-10 are replays
+    out = refresher.refresh(txns.where(day > 15))
+    assert _rows(out) == _rows(chain.features)
+    newest = store.committed_versions(refresher.GROUP, marker=GROUP_MARKER)[0]
+    added = spark.read.parquet(f"{newest}/{refresher.NEW_IDS}")
+    later = txns.where((day > 20) & F.col("customer_id").isNotNull()).select("txn_id").distinct()
+    assert _rows(added) == _rows(later)
