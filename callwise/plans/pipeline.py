@@ -108,14 +108,22 @@ class FeatureRefresher:
                 return self.store.spark.read.parquet(*paths)
         raise FileNotFoundError(f"{self.GROUP} has no committed build under {self.store.root}")
 
+    def _ids(self, txns: DataFrame) -> DataFrame:
+        """Distinct ids of the ledger rows ``txns`` contributes (those with a customer)."""
+        return txns.where(F.col("customer_id").isNotNull()).select("txn_id").distinct()
+
     def build(self, txns: DataFrame) -> DataFrame:
-        """Full build from ``txns``; replaces the table and its state."""
-        ledger = self._ledger(txns)
-        state = feat.customer_activity(ledger, self.w)
+        """Full build from ``txns``; replaces the table and its state.
+
+        The activity state is written first and the features are assembled
+        from the written state, so the ledger is aggregated once.
+        """
         bank = self.chain.bank
-        features = feat.assemble_features(bank.customers, feat.holdings(bank.accounts), state, self.w)
         out = self.store.write_group(self.GROUP, {
-            "customer_features": features, "activity_state": state, self.BASE_IDS: ledger.select("txn_id")})
+            "activity_state": feat.customer_activity(self._ledger(txns), self.w),
+            "customer_features": lambda done: feat.assemble_features(
+                bank.customers, feat.holdings(bank.accounts), done["activity_state"], self.w),
+            self.BASE_IDS: self._ids(txns)})
         return out["customer_features"]
 
     def refresh(self, txns: DataFrame) -> DataFrame:
@@ -123,25 +131,40 @@ class FeatureRefresher:
 
         The new table, state and added ids are committed as one version, so a
         refresh stopped part-way leaves the previous version in place and
-        running it again counts nothing twice. Ids already counted are found
-        by a semi-join of the stored ids with the arriving ids, whose side is
-        the small one, and then removed from the arrivals.
+        running it again counts nothing twice. Parts are written in order,
+        each from the ones before it:
+
+        * the new ids: arriving ids minus those already counted, found by a
+          semi-join of the stored ids with the arriving ids (the small side);
+        * ``activity_touched``: old activity plus the new rows' activity, for
+          the customers the new rows touch;
+        * the features and the state, with those customers' rows replaced.
         """
         cur = self.store.read_group(self.GROUP, self.PARTS)
         old_state, old_features = cur["activity_state"], cur["customer_features"]
         arrived = self._ledger(txns)
-        counted = self._seen_ids().join(arrived.select("txn_id"), "txn_id", "left_semi")
-        new_rows = arrived.join(counted, "txn_id", "left_anti")
-        delta = feat.customer_activity(new_rows, self.w)
-        affected = delta.select("customer_id")
-        touched = merge_activity(old_state.join(affected, "customer_id", "left_semi"), delta)
+        arrived_ids = self._ids(arrived)
+        counted = self._seen_ids().join(arrived_ids, "txn_id", "left_semi")
         bank = self.chain.bank
-        rebuilt = feat.assemble_features(bank.customers.join(affected, "customer_id", "left_semi"),
-                                         feat.holdings(bank.accounts), touched, self.w)
-        features = old_features.join(affected, "customer_id", "left_anti").unionByName(rebuilt)
-        state = old_state.join(affected, "customer_id", "left_anti").unionByName(touched)
+
+        def touched(done: dict[str, DataFrame]) -> DataFrame:
+            delta = feat.customer_activity(arrived.join(done[self.NEW_IDS], "txn_id", "left_semi"), self.w)
+            return merge_activity(old_state.join(delta.select("customer_id"), "customer_id", "left_semi"), delta)
+
+        def features(done: dict[str, DataFrame]) -> DataFrame:
+            changed = done["activity_touched"]
+            keys = changed.select("customer_id")
+            rebuilt = feat.assemble_features(bank.customers.join(keys, "customer_id", "left_semi"),
+                                             feat.holdings(bank.accounts), changed, self.w)
+            return old_features.join(keys, "customer_id", "left_anti").unionByName(rebuilt)
+
+        def state(done: dict[str, DataFrame]) -> DataFrame:
+            changed = done["activity_touched"]
+            return old_state.join(changed.select("customer_id"), "customer_id", "left_anti").unionByName(changed)
+
         out = self.store.write_group(self.GROUP, {
-            "customer_features": features, "activity_state": state, self.NEW_IDS: new_rows.select("txn_id")})
+            self.NEW_IDS: arrived_ids.join(counted, "txn_id", "left_anti"),
+            "activity_touched": touched, "customer_features": features, "activity_state": state})
         return out["customer_features"]
 
 

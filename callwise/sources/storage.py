@@ -18,6 +18,7 @@ import hashlib
 import re
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,16 +77,22 @@ class TableStore:
         writer.parquet(f"{self.path(name)}/{version}")
         return self.read(name)
 
-    def write_group(self, name: str, parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_group(self, name: str, parts: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]]
+                    ) -> dict[str, DataFrame]:
         """Write several datasets as one version of ``name``, visible together.
 
-        Each part is written under the new version folder; a final empty
-        commit marker makes the version visible, so a reader sees all parts
-        of a version or none of them.
+        Parts are written in order under the new version folder; a part given
+        as a function is built from the parts already written (read back from
+        their files), so it reuses their results instead of recomputing
+        them. A final empty commit marker makes the version visible, so a
+        reader sees all parts of a version or none of them.
         """
         version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        written: dict[str, DataFrame] = {}
         for part, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{version}/{part}")
+            frame = df(dict(written)) if callable(df) else df
+            frame.write.mode("errorifexists").parquet(f"{version}/{part}")
+            written[part] = self.spark.read.parquet(f"{version}/{part}")
         self.spark.range(0).write.mode("errorifexists").parquet(f"{version}/{_COMMIT}")
         return self.read_group(name, list(parts))
 
