@@ -46,11 +46,16 @@ def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 
 def _use_rocksdb_state(spark: SparkSession) -> None:
-    # Keyed state (every txn_id seen, every customer-day) can outgrow memory;
-    # RocksDB keeps it on local disk and checkpoints it with the query.
+    # Keyed state (every txn_id seen, every customer-day) grows with the
+    # ledger and can outgrow memory; RocksDB keeps it on local disk, and
+    # changelog checkpointing uploads only each batch's changes rather than
+    # the whole state. Settings a deployment already made are kept.
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
         spark.conf.set(key, STATE_PROVIDER)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, None) is None:
+        spark.conf.set(changelog, "true")
 
 
 def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
