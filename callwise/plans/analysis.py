@@ -28,14 +28,19 @@ def _history_dates(as_of: dt.date) -> list[dt.date]:
 def segment_history(spark: SparkSession, data_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
     """Segments at each month end of the last year from rows known by then.
 
-    The history table is partitioned by as_of_date; rerunning a date replaces
-    only that date's partition.
+    The history table is partitioned by as_of_date. Each run writes a new
+    version holding the earlier version's other dates and this run's dates,
+    so rerunning a date replaces that date and keeps the rest.
     """
     chain = Chain.load(spark, data_dir)
     dates = dates or _history_dates(chain.config.windows.as_of)
     hist = backtest.segments_as_of(chain.bank.customers, chain.bank.txns, dates, chain.config.thresholds,
                                    chain.config.windows)
-    table = TableStore.for_dataset(spark, data_dir).overwrite_partitions("segment_history", hist, ["as_of_date"])
+    store = TableStore.for_dataset(spark, data_dir)
+    if store.exists("segment_history"):
+        kept = store.read("segment_history").where(~F.col("as_of_date").isin(*dates))
+        hist = kept.unionByName(hist)
+    table = store.write("segment_history", hist, partition_by=["as_of_date"])
     return (table.where(F.col("as_of_date").isin(*dates))
             .select("as_of_date", "customer_id", "segment"))
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callwise.config import Windows
-from callwise.sources.storage import TableStore
+from callwise.sources.schemas import TXNS_SCHEMA
+from callwise.sources.storage import BatchFolders, TableStore
 from callwise.sources.tables import read_run_params
 from callwise.streaming import ledger_stream as ls
 
@@ -21,8 +22,13 @@ def ledger_source(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/txns.parque[t]"
 
 
+# Bumped whenever the output layout changes, so that progress kept for an
+# older layout is never resumed against the new one.
+OUTPUT_LAYOUT = 2
+
+
 def _store(spark: SparkSession, data_dir: str) -> TableStore:
-    return TableStore.for_dataset(spark, data_dir, namespace="streams")
+    return TableStore.for_dataset(spark, data_dir, namespace=f"streams-v{OUTPUT_LAYOUT}")
 
 
 def stream_txn_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +37,7 @@ def stream_txn_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     clean, quarantine = store.path("txns_clean"), store.path("txns_quarantine")
     ls.ingest(ls.read_ledger_stream(spark, ledger_source(data_dir)), clean, quarantine,
               store.path("_checkpoints/txn_ingest"))
-    return spark.read.parquet(clean).drop("batch_id")
+    return BatchFolders(spark, clean).read(schema=TXNS_SCHEMA).drop("batch")
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

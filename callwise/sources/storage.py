@@ -8,8 +8,9 @@ committed. Readers take the newest version holding ``_SUCCESS``, so a stopped
 or failed write is never seen and a rerun replaces the table whole. Older
 versions stay for audit until a retention job removes them.
 
-Tables that are replaced one partition at a time (a history keyed by date)
-use Spark's dynamic partition overwrite instead.
+Streams write each micro-batch to a new attempt folder (``BatchFolders``);
+readers take one committed attempt per batch. Nothing here deletes or
+overwrites earlier output.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.callwise.output.dir"
 _SUCCESS = "_SUCCESS"
@@ -130,8 +132,54 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
-        """Replace only the partitions present in ``df``; others are kept."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
-        return self.spark.read.parquet(self.path(name))
+
+class BatchFolders:
+    """Per-batch output of a stream under one root, never overwritten.
+
+    Batch ``n`` is written to ``<root>/batch=<n>/attempt=<id>``; a replayed
+    batch writes a new attempt beside the old one. Readers take, per batch,
+    the newest attempt holding Spark's ``_SUCCESS`` marker. All committed
+    attempts of a batch hold the same rows, because a replay reads the same
+    input offsets and the same operator state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        attempt = f"a{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id}/attempt={attempt}")
+
+    def committed(self, after: int = -1) -> list[tuple[int, str]]:
+        """(batch, newest committed attempt path) for batches after ``after``."""
+        root, fs = hadoop_fs(self.spark, self.root)
+        if not fs.exists(root):
+            return []
+        out = []
+        for b in fs.listStatus(root):
+            name = b.getPath().getName()
+            if not (b.isDirectory() and name.startswith("batch=")):
+                continue
+            batch = int(name.split("=", 1)[1])
+            if batch <= after:
+                continue
+            attempts = sorted((a.getPath().getName() for a in fs.listStatus(b.getPath()) if a.isDirectory()),
+                              reverse=True)
+            for a in attempts:
+                path = f"{self.root}/{name}/{a}"
+                if a.startswith("attempt=") and fs.exists(hadoop_fs(self.spark, f"{path}/{_SUCCESS}")[0]):
+                    out.append((batch, path))
+                    break
+        return sorted(out)
+
+    def read(self, after: int = -1, schema=None) -> DataFrame | None:
+        """Rows of the committed batches after ``after``, with a ``batch``
+        column; an empty frame of ``schema`` (or None) when there are none."""
+        found = self.committed(after)
+        if not found:
+            if schema is None:
+                return None
+            return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
+        rows = self.spark.read.option("basePath", self.root).parquet(*[p for _, p in found])
+        return rows.drop("attempt")

@@ -3,12 +3,12 @@
 An update-mode streaming aggregation emits, per micro-batch, the full new
 value of every key the batch changed. Rewriting the whole table for each
 batch would cost the table's size per batch. Instead each batch goes to its
-own folder of an update log (a replayed batch replaces its folder with the
-same rows), and the table's current state is the newest value of each key
+own folder of an update log (a replayed batch adds an attempt with the same
+rows beside it), and the table's current state is the newest value of each key
 across the last folded version and the log batches after it. ``fold`` writes
 that state as a new table version, once per run rather than once per batch.
 
-Only log folders holding Spark's ``_SUCCESS`` marker are read, so a batch
+Only log attempts holding Spark's ``_SUCCESS`` marker are read, so a batch
 whose write was cut off is invisible until its replay completes.
 """
 
@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callwise.sources.storage import TableStore, hadoop_fs
+from callwise.sources.storage import BatchFolders, TableStore
 
-BATCH = "batch"
+BATCH = "batch"  # the batch column BatchFolders adds
 
 
 class KeyedUpdates:
@@ -29,24 +29,12 @@ class KeyedUpdates:
         self.store = store
         self.table = table
         self.keys = keys
-        self.log_root = store.path(f"{table}_log")
+        self.log = BatchFolders(store.spark, store.path(f"{table}_log"))
         self.upto_table = f"{table}_upto"
 
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: write the batch's updates as log batch ``batch_id``."""
-        batch.write.mode("overwrite").parquet(f"{self.log_root}/{BATCH}={batch_id}")
-
-    def _logged_batches(self) -> list[int]:
-        path, fs = hadoop_fs(self.store.spark, self.log_root)
-        if not fs.exists(path):
-            return []
-        done = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{BATCH}="):
-                if fs.exists(hadoop_fs(self.store.spark, f"{self.log_root}/{name}/_SUCCESS")[0]):
-                    done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
+        self.log.write(batch, batch_id)
 
     def _folded_upto(self) -> int:
         """The last log batch already in the folded table, -1 before the first fold."""
@@ -55,8 +43,7 @@ class KeyedUpdates:
         return int(self.store.read(self.upto_table).first()["upto"])
 
     def _pending(self) -> list[int]:
-        upto = self._folded_upto()
-        return [b for b in self._logged_batches() if b > upto]
+        return [b for b, _ in self.log.committed(self._folded_upto())]
 
     def current(self) -> DataFrame:
         """Newest value of every key.
@@ -72,8 +59,7 @@ class KeyedUpdates:
             if base is None:
                 raise FileNotFoundError(f"{self.table} has neither a folded version nor logged batches")
             return base
-        log = (self.store.spark.read.option("basePath", self.log_root)
-               .parquet(*[f"{self.log_root}/{BATCH}={b}" for b in pending]))
+        log = self.log.read(after=self._folded_upto())
         columns = [c for c in log.columns if c != BATCH]
         values = [c for c in columns if c not in self.keys]
         rows = log

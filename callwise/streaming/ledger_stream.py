@@ -6,10 +6,11 @@ however late they arrive, and a ``foreachBatch`` sink whose writes are
 idempotent per micro-batch. Progress (source offsets and operator state) lives
 in a checkpoint folder, so a query stopped at any point resumes where it left
 off: a batch that was interrupted is replayed from the same input and state
-and overwrites its own partial output, and no row is lost or counted twice.
+and writes a new attempt of its own output beside any partial one (readers
+take one committed attempt per batch), so no row is lost or counted twice.
 
 * ``ingest``: valid rows appended to a clean ledger, invalid rows to a
-  quarantine, each batch written to its own ``batch_id=`` folder.
+  quarantine, each batch written to its own folder (``BatchFolders``).
 * ``daily_activity`` and ``customer_activity``: streaming aggregations in
   update mode. Each update carries the full current value of its key; a batch
   writes only its updates to an update log (see ``keyed_updates``), so its
@@ -31,7 +32,7 @@ from callwise.operators import features as feat
 from callwise.operators.ledger_series import daily_activity as daily_rows
 from callwise.operators.quality import ledger_reject_reason
 from callwise.sources.schemas import TXNS_SCHEMA
-from callwise.sources.storage import TableStore
+from callwise.sources.storage import BatchFolders, TableStore
 from callwise.streaming.keyed_updates import KeyedUpdates
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -90,12 +91,13 @@ def ingest(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint:
     first failing test as ``reason``, to ``quarantine_path``."""
     tagged = distinct_rows(stream).withColumn("reason", ledger_reject_reason())
 
+    clean, rejected = BatchFolders(stream.sparkSession, clean_path), BatchFolders(stream.sparkSession,
+                                                                                  quarantine_path)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-            f"{clean_path}/batch_id={batch_id}")
-        batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch_id={batch_id}")
+        clean.write(batch.where(F.col("reason").isNull()).drop("reason"), batch_id)
+        rejected.write(batch.where(F.col("reason").isNotNull()), batch_id)
         batch.unpersist()
 
     return _run(tagged, "append", sink, checkpoint, until_caught_up)

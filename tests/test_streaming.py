@@ -8,7 +8,7 @@ import time
 from callwise.config import Windows
 from callwise.operators import ledger_series, quality
 from callwise.operators.features import distinct_ledger
-from callwise.sources.storage import TableStore
+from callwise.sources.storage import BatchFolders, TableStore
 from callwise.streaming import ledger_stream as ls
 from tests.conftest import data_dir
 
@@ -42,16 +42,16 @@ def test_ingest_and_daily_activity_survive_a_restart(spark):
     first = ls.ingest(ls.read_ledger_stream(spark, source, 1), clean, quarantine, f"{root}/ck_ingest",
                       until_caught_up=False)
     _stop_after_first_batch(first)
-    partial = spark.read.parquet(clean).count()
+    partial = BatchFolders(spark, clean).read().count()
     ls.ingest(ls.read_ledger_stream(spark, source, 1), clean, quarantine, f"{root}/ck_ingest")
     ls.ingest(ls.read_ledger_stream(spark, source, 1), clean, quarantine, f"{root}/ck_ingest")
 
     txns = spark.read.parquet(source)
     want_clean, want_quarantine = quality.split_ledger(txns)
-    got = spark.read.parquet(clean).drop("batch_id")
+    got = BatchFolders(spark, clean).read().drop("batch")
     assert 0 < partial <= got.count()
     assert _rows(got) == _rows(want_clean)
-    assert _rows(spark.read.parquet(quarantine).drop("batch_id").select("txn_id", "reason")) == \
+    assert _rows(BatchFolders(spark, quarantine).read().select("txn_id", "reason")) == \
         _rows(want_quarantine.select("txn_id", "reason"))
 
     q = ls.daily_activity(ls.read_ledger_stream(spark, source, 1), store, "daily", f"{root}/ck_daily",
