@@ -57,3 +57,30 @@ def test_label_blind_check_reuses_the_ledger_reduction(spark):
 
     p = plan(reports.label_blind_check(spark, data_dir("sf0.01")))
     assert "EvalPython" not in p
+
+
+def test_account_history_has_no_window_per_account(spark):
+    from callwise.operators import accounts_feed
+    from callwise.sources.tables import read_input
+
+    path = data_dir("sf0.01")
+    p = plan(accounts_feed.account_history(read_input(spark, path, "accounts"),
+                                           read_input(spark, path, "account_updates")))
+    # The only window is over the per-partition offsets (one row per partition).
+    assert "windowspecdefinition(account_id" not in p
+    assert "hashpartitioning(account_id" in p and "partial_min(_seq" in p
+
+
+def test_stream_update_log_reads_only_unfolded_batches(spark):
+    from pyspark.sql import functions as F
+
+    from callwise.sources.storage import TableStore
+    from callwise.streaming.keyed_updates import KeyedUpdates
+
+    table = KeyedUpdates(TableStore(spark, tempfile.mkdtemp(prefix="log-", dir="/tmp")), "t", ["k"])
+    for b in range(3):
+        table.sink(spark.range(5).select(F.col("id").alias("k"), F.lit(b).alias("v")), b)
+    table.fold()
+    table.sink(spark.range(2).select(F.col("id").alias("k"), F.lit(9).alias("v")), 3)
+    p = plan(table.current())
+    assert "batch=3" in p and "batch=0" not in p and "batch=2" not in p
