@@ -71,13 +71,13 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and return the table."""
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        """Write ``df`` as the new version of table ``name`` and return the rows written."""
+        version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(name)}/{version}")
-        return self.read(name)
+        writer.parquet(version)
+        return self.spark.read.parquet(version)
 
     def write_group(self, name: str, parts: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]]
                     ) -> dict[str, DataFrame]:
@@ -96,7 +96,7 @@ class TableStore:
             frame.write.mode("errorifexists").parquet(f"{version}/{part}")
             written[part] = self.spark.read.parquet(f"{version}/{part}")
         self.spark.range(0).write.mode("errorifexists").parquet(f"{version}/{_COMMIT}")
-        return self.read_group(name, list(parts))
+        return written
 
     def read_group(self, name: str, parts: list[str]) -> dict[str, DataFrame]:
         path = self.current_version(name, marker=GROUP_MARKER)
