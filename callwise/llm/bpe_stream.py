@@ -191,7 +191,7 @@ def _rules(path: str) -> BpeRules:
 def _encoder(path: str) -> PieceEncoder:
     """Words met before come from a bounded store; new ones go through the transducer."""
     transducer = TextTransducer(_rules(path))
-    return PieceEncoder(lambda pieces: [list(transducer.encode(p)) for p in pieces])
+    return PieceEncoder(lambda pieces: [list(transducer.encode(p)) for p in pieces], list(transducer.rules.specials))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -112,21 +114,51 @@ class ByteLevelEncoder(WholeTextEncoder):
         ])
 
 
+class WordEncoder(WholeTextEncoder):
+    """Lists of short pieces, for files that split off runs of letters and write them as bytes.
+
+    A piece that is one lower-case word passes normalising and splitting unchanged, so the
+    BPE model gets it directly.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__(tokenizer)
+        self.model = tokenizer.model
+        self.characters = {b: c for c, b in byte_alphabet().items()}
+
+    def encode_list(self, texts: list[str]) -> list[list[int]]:
+        ids: list = [None] * len(texts)
+        others = []
+        for i, text in enumerate(texts):
+            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+                word = text if text.isascii() else "".join(map(self.characters.__getitem__, text.encode()))
+                ids[i] = [t.id for t in self.model.tokenize(word)]
+            else:
+                others.append(i)
+        for i, found in zip(others, super().encode_list([texts[i] for i in others])):
+            ids[i] = found
+        return ids
+
+
 class PieceEncoder:
-    """Tokenizers that drop white space: texts are cut at spaces, which no token crosses.
+    """Tokenizers that drop white space and case: texts are cut where no token crosses.
 
-    ``encode_pieces`` gives the ids of each of a list of pieces.
+    Those places are white space, and a full stop or comma that ends a word. ``encode_pieces``
+    gives the ids of each of a list of pieces; ``specials`` are strings with an id of their own.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list], stored: int = STORED_PIECES):
+    def __init__(self, encode_pieces: Callable[[list[str]], list], specials: list[str], stored: int = STORED_PIECES):
         self.encode_pieces = encode_pieces
+        # a mark may join a small letter but not its capital, and lowering may make up a special string
+        self.keeps_case = "|".join([r"[\x{300}-\x{36f}]", *map(re.escape, specials)])
         self.stored = stored
         self._clear()
 
     @staticmethod
     def fits(tokenizer) -> bool:
         ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        return not ids(" ") and not ids(" \n ") and ids("a b") == ids("a") + ids("b") == ids(" a  b ")
+        return (not ids(" \n ") and ids("aB Cd\nab.") == ids("ab") + ids("cd") + ids("ab") + ids(".")
+                and ids("ab, cd") == ids("ab") + ids(",") + ids("cd"))
 
     def _clear(self) -> None:
         self.slots: dict[str, int] = {}
@@ -148,7 +180,11 @@ class PieceEncoder:
         return np.arange(first, first + len(pieces))
 
     def encode(self, texts: pa.Array) -> EncodedBatch:
-        pieces = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
+        texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
+        lowered = pc.ascii_lower(texts)
+        if not pc.any(pc.match_substring_regex(lowered, self.keeps_case)).as_py():
+            texts = lowered
+        pieces = pc.split_pattern(pc.replace_substring_regex(texts, r"([A-Za-z])([.,])( |$)", r"\1 \2\3"), " ")
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.starts) + len(distinct) > self.stored or self.used > 16 * self.stored:
@@ -181,5 +217,8 @@ def encoder(path: str) -> WholeTextEncoder | PieceEncoder:
         spec = json.load(file)
     if ByteLevelEncoder.fits(spec):
         return ByteLevelEncoder(tokenizer, spec)
-    whole = WholeTextEncoder(tokenizer)
-    return PieceEncoder(whole.encode_list) if PieceEncoder.fits(tokenizer) else whole
+    steps = [step["type"] for step in (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])]
+    whole = (WordEncoder if steps == ["Split", "ByteLevel"] else WholeTextEncoder)(tokenizer)
+    if not PieceEncoder.fits(tokenizer):
+        return whole
+    return PieceEncoder(whole.encode_list, [t["content"] for t in spec["added_tokens"]])
