@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id.
 
     ``links`` has columns a and b, ids of one orderable type. Returns (node, component) for
-    every id with a link to another; direction, repeats, self-links and nulls do not matter.
+    every id that reaches a smaller one; a component's smallest id has no row. Direction, repeats, self-links and nulls do not matter.
 
     Each round points every id's larger neighbours at its smallest one, then every id and its
     smaller neighbours at the smallest of those. The links end as stars around the components'

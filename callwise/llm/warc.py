@@ -33,7 +33,7 @@ KEPT = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Identified-Payl
 #: Digests of a response, which become fields of the metadata record.
 DIGESTS = ("WARC-Block-Digest", "WARC-Payload-Digest")
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|title|svg)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|main|aside|blockquote|pre|hr|dd|dt|dl|form|figure)\b[^>]*>", re.I)
