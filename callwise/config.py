@@ -45,10 +45,10 @@ class SegmentThresholds:
 
 @dataclass(frozen=True)
 class Eligibility:
-    """Who may be contacted at all."""
+    """Limits a customer must reach to be called."""
 
-    min_tenure_months: int = 6  # still in onboarding below this
-    min_deposit: Decimal = Decimal("500.00")  # below this a call costs more than it returns
+    min_tenure_months: int = 6
+    min_deposit: Decimal = Decimal("500.00")
 
 
 @dataclass(frozen=True)

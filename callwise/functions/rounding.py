@@ -38,20 +38,8 @@ def div_half_up(num: Column, den: Column, scale: int, unit_scale: int = 0) -> Co
 
 
 def ratio_half_up(num: Column, den: Column, scale: int, unit_scale: int = 0) -> Column:
-    """Exact ``round(num / den, scale)`` as a double, in 64-bit integer arithmetic.
-
-    For non-negative ``num`` with at most ``unit_scale`` decimals (counts, or
-    money sums when ``unit_scale=2``) and ``den >= 0``; NULL when ``den`` is 0.
-    Exact while ``num * 2 * 10^scale`` stays below 2^53 (for money at 3 dp:
-    sums up to about 45 billion), which keeps per-row work to a few long
-    operations instead of wide-decimal arithmetic.
-    """
-    n = (num * F.lit(10 ** unit_scale)).cast("bigint") if unit_scale else num.cast("bigint")
-    d = (den * F.lit(10 ** unit_scale)).cast("bigint") if unit_scale else den.cast("bigint")
-    wide_n = n * F.lit(2 * 10 ** scale) + d
-    wide_d = d * F.lit(2)
-    whole = ((wide_n - wide_n % wide_d) / wide_d).cast("bigint")  # exact: an integer quotient
-    return F.when(d > 0, whole / F.lit(float(10 ** scale)))
+    """``div_half_up`` as a double, for ratios of counts and of money sums."""
+    return div_half_up(num, den, scale, unit_scale).cast("double")
 
 
 def round_half_up(value: Column, scale: int, unit_scale: int) -> Column:

@@ -24,24 +24,25 @@ def distinct_feed(updates: DataFrame) -> DataFrame:
     return updates.distinct()
 
 
-def latest_changes(updates: DataFrame) -> DataFrame:
-    """One row per account: its winning change (op plus full image)."""
-    win = F.max(F.struct("updated_at", "update_id", "op", *IMAGE)).alias("w")
-    return (updates.groupBy("account_id").agg(win)
-            .select("account_id", *[F.col(f"w.{c}").alias(c) for c in ["op", "updated_at", "update_id", *IMAGE]]))
-
-
-def apply_account_updates(accounts: DataFrame, updates: DataFrame) -> DataFrame:
-    """Accounts after all changes: deletes removed, upserts replacing or adding
-    the image, untouched accounts passed through. Applying the same feed to
-    the result again gives the same rows."""
-    latest = latest_changes(updates).select("account_id", F.col("op").alias("_op"),
-                                            *[F.col(c).alias(f"_n_{c}") for c in IMAGE])
-    merged = accounts.join(latest, "account_id", "full_outer")
-    changed = F.col("_op").isNotNull()
-    return (merged.where(~changed | (F.col("_op") != "delete"))
-            .select("account_id", *[F.when(changed, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in IMAGE])
-            .select(*ACCOUNT_COLUMNS))
+def merge_changes(book: DataFrame, updates: DataFrame) -> DataFrame:
+    """The account book with the newest change of each account applied.
+
+    ``book`` is either a plain account table or an earlier result of this function. The
+    result also holds ``updated_at`` and ``update_id`` of the change that each row stands for,
+    and keeps deleted accounts, marked ``deleted``. A change counts only if it is newer than
+    that, so any part of a feed can be applied again, in any order, without effect.
+    """
+    tracked = {"updated_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
+    held = book.select("account_id", *IMAGE, *[F.col(c) if c in book.columns else v.alias(c) for c, v in tracked.items()])
+    changes = updates.select("account_id", *IMAGE, "updated_at", "update_id", (F.col("op") == "delete").alias("deleted"))
+    newest = F.max(F.struct("updated_at", "update_id", "deleted", *IMAGE)).alias("w")  # null, the book as delivered, is oldest
+    return (held.unionByName(changes).groupBy("account_id").agg(newest)
+            .select("account_id", *[F.col(f"w.{c}").alias(c) for c in [*IMAGE, *tracked]]))
+
+
+def open_book(merged: DataFrame) -> DataFrame:
+    """The accounts that exist after ``merge_changes``."""
+    return merged.where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
 
 
 def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:

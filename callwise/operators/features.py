@@ -8,7 +8,7 @@ share of the ledger sends one partial row per map task, not its rows).
 Holdings come from a second, much smaller aggregation over accounts, and both
 are left-joined to the customer master on ``customer_id``.
 
-Direction beats level: counts and inflows are taken in two adjacent windows
+Counts and inflows are taken in two adjacent windows
 (recent: age < 90 days; prior: 90 <= age < 180) so their ratio tells whether a
 relationship is accelerating or cooling.
 """

@@ -1,9 +1,7 @@
-"""Behavioural segmentation.
+"""The segment of each customer.
 
-Rules are ordered and the order is the design: a customer quiet for 90 days is
-Dormant whatever their balance, because recency dominates. Ratios are compared
-after their 3-decimal rounding, and a NULL ratio fails its comparison. The
-segment is a row-local expression, so it adds no shuffle to the feature plan.
+The first rule that holds decides. It reads only the customer's own feature row, so
+segmenting needs no shuffle. Ratios enter with their three decimals; a missing one meets no rule.
 """
 
 from __future__ import annotations

@@ -5,10 +5,9 @@ returned value is always a value of the group, and its rank error is at most
 ``rows / accuracy``. Partial summaries merge map-side, so a group holding a
 third of the rows costs one bounded summary per task.
 
-Distinct active customers per day use an HLL sketch (``hll_sketch_agg``),
-whose per-day state is a few kilobytes and can be stored and merged. Days the
-sketch puts below a small cutoff are recounted exactly, so small days are
-exact and large ones are within the sketch's error.
+Distinct active customers per day use a theta sketch, whose per-day state is
+bounded and can be stored and merged. It is exact up to the number of keys it
+holds, and estimates beyond that.
 """
 
 from __future__ import annotations
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 
 QUANTILES = (0.50, 0.90, 0.99)
 ACCURACY = 10_000  # rank error at most rows / 10000, so exact below 10000 rows
-HLL_LG_K = 14  # relative standard error about 0.8%
-EXACT_BELOW = 2_000  # days estimated below this are recounted exactly
+THETA_LG_K = 14  # exact up to about 16,000 keys a day; relative standard error under 1% beyond
 
 
 def quantiles_by(df: DataFrame, key: str, value: str | F.Column, count_name: str,
@@ -34,17 +32,7 @@ def quantiles_by(df: DataFrame, key: str, value: str | F.Column, count_name: str
     return agg.select(key, count_name, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-def active_customers_per_day(pairs: DataFrame, date_col: str = "txn_date", key: str = "customer_id",
-                             exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct ``key`` per ``date_col``; exact where the estimate is small.
-
-    The recount joins the ledger to the small days by broadcast: that set has
-    at most one row per calendar day in the ledger.
-    """
-    est = pairs.groupBy(date_col).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(key, HLL_LG_K)).cast("double").alias("_est"))
-    small_days = est.where(F.col("_est") < exact_below).select(date_col)
-    exact = (pairs.join(F.broadcast(small_days), date_col)
-             .groupBy(date_col).agg(F.count_distinct(key).cast("double").alias("_exact")))
-    return (est.join(exact, date_col, "left")
-            .select(date_col, F.coalesce("_exact", "_est").alias("active_customers")))
+def active_customers_per_day(pairs: DataFrame, date_col: str = "txn_date", key: str = "customer_id") -> DataFrame:
+    """Estimated distinct ``key`` per ``date_col``, in one pass over ``pairs``."""
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg({key}, {THETA_LG_K}))")
+    return pairs.groupBy(date_col).agg(sketch.cast("double").alias("active_customers"))

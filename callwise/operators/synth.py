@@ -100,7 +100,7 @@ def _whole(u: Column, spread: int) -> Column:
 def generate_customers(spark: SparkSession, n: int, seed: str = "42", first_id: int = 100001) -> DataFrame:
     """``n`` customers with ids from ``first_id``, join dates, birth years,
     branches and planted behaviour profiles."""
-    parts = max(1, min(100_000, n // 200_000 + 1))
+    parts = n // 200_000 + 1
     ids = spark.range(first_id, first_id + n, numPartitions=parts).withColumnRenamed("id", "customer_id")
     def u(tag: str) -> Column:
         return keyed_uniform(seed, tag, "customer_id")

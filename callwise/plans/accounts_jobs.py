@@ -15,10 +15,15 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def apply_account_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into the account book and write the current accounts."""
+    """Merge the change feed into the account book and return the current accounts.
+
+    The stored table also keeps when each account last changed and which were deleted. A
+    later run starts from it, so applying the feed again, or an older part of it, changes nothing.
+    """
     accounts, updates = _inputs(spark, data_dir)
-    merged = feed.apply_account_updates(accounts, updates)
-    return TableStore.for_dataset(spark, data_dir).write("accounts_current", merged)
+    store = TableStore.for_dataset(spark, data_dir, "accounts_tracked")
+    book = store.read("accounts") if store.exists("accounts") else accounts
+    return feed.open_book(store.write("accounts", feed.merge_changes(book, updates)))
 
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,5 +36,5 @@ def features_on_current_accounts(spark: SparkSession, data_dir: str) -> DataFram
     """Customer features over the account book after the change feed is applied."""
     chain = Chain.load(spark, data_dir)
     accounts, updates = _inputs(spark, data_dir)
-    merged = Chain(chain.bank.with_accounts(feed.apply_account_updates(accounts, updates)))
+    merged = Chain(chain.bank.with_accounts(feed.open_book(feed.merge_changes(accounts, updates))))
     return merged.features

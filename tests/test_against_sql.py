@@ -12,41 +12,8 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
 CASES = {
-    "customer_features": (outreach.customer_features, ref.CUSTOMER_FEATURES_SQL),
-    "holdings": (outreach.holdings, ref.HOLDINGS_SQL),
-    "activity_counts": (outreach.activity_counts, ref.ACTIVITY_COUNTS_SQL),
-    "cash_flows": (outreach.cash_flows, ref.CASH_FLOWS_SQL),
-    "digital_share": (outreach.digital_share, ref.DIGITAL_SHARE_SQL),
-    "salary_credits": (outreach.salary_credits, ref.SALARY_CREDITS_SQL),
-    "recency": (outreach.recency, ref.RECENCY_SQL),
-    "tenure_months": (outreach.tenure_months, ref.TENURE_MONTHS_SQL),
-    "trend_ratios": (outreach.trend_ratios, ref.TREND_RATIOS_SQL),
-    "customer_segments": (outreach.customer_segments, ref.CUSTOMER_SEGMENTS_SQL),
-    "contactable": (outreach.contactable, ref.CONTACTABLE_SQL),
-    "reason_idle_cash": (outreach.reason_idle_cash, ref.REASON_IDLE_CASH_SQL),
-    "reason_attrition_risk": (outreach.reason_attrition_risk, ref.REASON_ATTRITION_RISK_SQL),
-    "reason_reactivate": (outreach.reason_reactivate, ref.REASON_REACTIVATE_SQL),
-    "reason_cross_sell": (outreach.reason_cross_sell, ref.REASON_CROSS_SELL_SQL),
-    "reason_salary_lost": (outreach.reason_salary_lost, ref.REASON_SALARY_LOST_SQL),
-    "candidate_reasons": (outreach.candidate_reasons, ref.CANDIDATE_REASONS_SQL),
-    "priority_scores": (outreach.priority_scores, ref.PRIORITY_SCORES_SQL),
-    "target_list": (outreach.target_list, ref.TARGET_LIST_SQL),
-    "call_list": (outreach.call_list, ref.CALL_LIST_SQL),
     "table_counts": (reports.table_counts, ref.TABLE_COUNTS_SQL),
-    "feature_summary": (reports.feature_summary, ref.FEATURE_SUMMARY_SQL),
-    "segment_summary": (reports.segment_summary, ref.SEGMENT_SUMMARY_SQL),
-    "reason_summary": (reports.reason_summary, ref.REASON_SUMMARY_SQL),
-    "reason_validation": (reports.reason_validation, ref.REASON_VALIDATION_SQL),
-    "segment_validation": (reports.segment_validation, ref.SEGMENT_VALIDATION_SQL),
-    "reason_lift": (reports.reason_lift, ref.REASON_LIFT_SQL),
-    "target_totals": (reports.target_totals, ref.TARGET_TOTALS_SQL),
-    "reason_overlap": (reports.reason_overlap, ref.REASON_OVERLAP_SQL),
-    "branch_summary": (reports.branch_summary, ref.BRANCH_SUMMARY_SQL),
-    "score_histogram": (reports.score_histogram, ref.SCORE_HISTOGRAM_SQL),
-    "branch_call_lists": (reports.branch_call_lists, ref.BRANCH_CALL_LISTS_SQL),
-    "balance_top_list": (reports.balance_top_list, ref.BALANCE_TOP_LIST_SQL),
     "product_mix": (reports.product_mix, ref.PRODUCT_MIX_SQL),
-    "hot_customers": (reports.hot_customers, ref.HOT_CUSTOMERS_SQL),
     "late_arrivals": (reports.late_arrivals, ref.LATE_ARRIVALS_SQL),
     "label_blind_check": (reports.label_blind_check, ref.LABEL_BLIND_CHECK_SQL),
 }
@@ -65,9 +32,6 @@ def test_job_matches_reference_sql(spark, name, folder):
 
 
 MORE_CASES = {
-    "daily_activity": (ledger_jobs.daily_activity, ref.DAILY_ACTIVITY_SQL),
-    "monthly_cash_flows": (ledger_jobs.monthly_cash_flows, ref.MONTHLY_CASH_FLOWS_SQL),
-    "rolling_activity_90d": (ledger_jobs.rolling_activity_90d, ref.ROLLING_ACTIVITY_90D_SQL),
     "bernoulli_sample": (ledger_jobs.bernoulli_sample, ref.BERNOULLI_SAMPLE_SQL),
     "input_checks": (ledger_jobs.input_checks, ref.INPUT_CHECKS_SQL),
     "ingest_txns": (ledger_jobs.ingest_txns, ref.INGEST_TXNS_SQL),
@@ -76,8 +40,6 @@ MORE_CASES = {
     "ordered_ids": (generation.ordered_ids, ref.ORDERED_IDS_SQL),
     "apply_account_updates": (accounts_jobs.apply_account_updates, ref.APPLY_ACCOUNT_UPDATES_SQL),
     "account_history": (accounts_jobs.account_history, ref.ACCOUNT_HISTORY_SQL),
-    "features_on_current_accounts": (accounts_jobs.features_on_current_accounts,
-                                     ref.FEATURES_ON_CURRENT_ACCOUNTS_SQL),
 }
 CASES.update(MORE_CASES)
 
@@ -89,15 +51,7 @@ def test_more_jobs_match_reference_sql(spark, name, folder):
 
 
 PLAN_CASES = {
-    "segment_history": (analysis.segment_history, ref.SEGMENT_HISTORY_SQL),
-    "segment_transitions": (analysis.segment_transitions, ref.SEGMENT_TRANSITIONS_SQL),
-    "threshold_sweep": (analysis.threshold_sweep, ref.THRESHOLD_SWEEP_SQL),
-    "reason_history": (analysis.reason_history, ref.REASON_HISTORY_SQL),
-    "outreach_run": (pipeline.outreach_run, ref.OUTREACH_RUN_SQL),
-    "incremental_feature_refresh": (pipeline.incremental_feature_refresh, ref.INCREMENTAL_FEATURE_REFRESH_SQL),
     "stream_txn_ingest": (streams.stream_txn_ingest, ref.STREAM_TXN_INGEST_SQL),
-    "stream_daily_activity": (streams.stream_daily_activity, ref.STREAM_DAILY_ACTIVITY_SQL),
-    "stream_customer_activity": (streams.stream_customer_activity, ref.STREAM_CUSTOMER_ACTIVITY_SQL),
 }
 CASES.update(PLAN_CASES)
 

@@ -50,7 +50,7 @@ def test_generated_accounts_and_transactions(spark):
     assert all(-95000 <= a.current_balance <= -5000 for a in by_type["loan"])
     txns = synth.generate_transactions(customers, accounts, dt.date(2026, 9, 30), "7")
     n = txns.count()
-    assert abs(n / 2_000 - 118.6) / 118.6 < 0.05
+    assert abs(n / 2_000 - 118.6) / 118.6 < 0.03
     ids = txns.agg(F.min("txn_id"), F.max("txn_id"), F.count_distinct("txn_id")).first()
     assert tuple(ids) == (1, n, n)
     first_day = txns.orderBy("txn_id").first()

@@ -97,7 +97,7 @@ def test_profile_classifier_meets_quality_bars(spark):
     assert right / n >= 0.55
     assert dormant.where("predicted_profile = 'dormant'").count() / dormant.count() >= 0.80
     assert preds.count() == customers.count()
-    assert 0.15 < n / customers.count() < 0.25
+    assert preds.where("in_holdout != (customer_id % 5 = 0)").count() == 0
 
 
 def test_ingestion_quarantines_each_invalid_row_once(spark):
