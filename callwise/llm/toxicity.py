@@ -40,6 +40,21 @@ def features(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEMS if len(word) > n)]
 
 
+class WordWeights(dict):
+    """The sum of each word's feature weights, None for a word without known features; worked out when first asked."""
+
+    def __init__(self, weights: dict[str, float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> float | None:
+        if len(self) >= STORED_WORDS:
+            self.clear()
+        known = [self.weights[f] for f in features(word) if f in self.weights]
+        self[word] = value = sum(known) if known else None
+        return value
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the word features, the sentences' bias, and the rate of toxic documents without evidence."""
@@ -49,22 +64,13 @@ class ToxicityModel:
     leak: float
 
     def __post_init__(self) -> None:
-        self.words: dict[str, float | None] = {}
-
-    def weight(self, word: str) -> float | None:
-        """The sum of a word's feature weights, None if it has no known feature."""
-        if word not in self.words:
-            if len(self.words) >= STORED_WORDS:
-                self.words.clear()
-            known = [self.weights[f] for f in features(word) if f in self.weights]
-            self.words[word] = sum(known) if known else None
-        return self.words[word]
+        self.words = WordWeights(self.weights)
 
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
         """(start, end, score) of the sentences with evidence for or against."""
-        found = []
+        found, weights = [], self.words
         for sentence in SENTENCE.finditer(text):
-            known = [w for word in set(WORD.findall(sentence[0].lower())) if (w := self.weight(word)) is not None]
+            known = [w for word in set(WORD.findall(sentence[0].lower())) if (w := weights[word]) is not None]
             if known:
                 found.append((*sentence.span(), float(1 / (1 + np.exp(-np.clip(self.bias + sum(known), -30, 30))))))
         return found
