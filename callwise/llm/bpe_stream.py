@@ -23,9 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callwise.llm.tokens import LONGEST_STORED, STORED_PIECES, PieceEncoder, byte_alphabet, row_slices
+from callwise.llm.tokens import LONGEST_STORED, PieceEncoder, byte_alphabet, row_slices
 
 NO_MERGE = 1 << 60
+#: Distinct pieces of text, and words within them, that a worker process keeps with their ids.
+STORED_PIECES, STORED_WORDS = 400_000, 30_000
+#: Texts handled at once; their distinct pieces are in memory together.
+SLICE_ROWS = 300
 
 
 def sufficient_lookahead(merges: list[tuple[int, int, int]], length: dict[int, int]) -> int:
@@ -125,7 +129,7 @@ class WordTransducer:
 class TextTransducer:
     """Encodes texts word by word, with a bounded store of short words."""
 
-    def __init__(self, rules: BpeRules, stored: int = STORED_PIECES // 2):
+    def __init__(self, rules: BpeRules, stored: int = STORED_WORDS):
         self.rules = rules
         self.stored = stored
         self.words: dict[str, list[int]] = {}
@@ -191,7 +195,8 @@ def _rules(path: str) -> BpeRules:
 def _encoder(path: str) -> PieceEncoder:
     """Words met before come from a bounded store; new ones go through the transducer."""
     transducer = TextTransducer(_rules(path))
-    return PieceEncoder(lambda pieces: [list(transducer.encode(p)) for p in pieces], list(transducer.rules.specials))
+    return PieceEncoder(lambda pieces: [list(transducer.encode(p)) for p in pieces], list(transducer.rules.specials),
+                        STORED_PIECES)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -204,7 +209,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
-        for batch in row_slices(batches):
+        for batch in row_slices(batches, SLICE_ROWS):
             encoded = encoder.encode(batch.column("text"))
             ids = [encoded.text(i).astype("<u4").tobytes() for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=schema.names)
@@ -218,7 +223,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = TokenDecoder(_rules(tokenizer_path))
-        for batch in row_slices(batches):
+        for batch in row_slices(batches, SLICE_ROWS):
             texts = []
             for ids in batch.column("ids").to_pylist():
                 numbers = memoryview(ids or b"").cast("I")
