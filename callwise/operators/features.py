@@ -16,6 +16,7 @@ relationship is accelerating or cooling.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,8 +116,8 @@ def trend_ratio_exprs() -> list[Column]:
 
 # --- per-source reductions ---------------------------------------------------
 
-def holdings(accounts: DataFrame) -> DataFrame:
-    """One row per owner of at least one account with status exactly 'open'.
+def holdings(accounts: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """One row per owner (or other ``keys``) of at least one account with status exactly 'open'.
 
     product_count counts distinct account types (two checking accounts are one
     product); the set per customer is bounded by the product vocabulary, so it
@@ -126,7 +127,7 @@ def holdings(accounts: DataFrame) -> DataFrame:
     t = F.col("account_type")
     bal = F.coalesce(F.col("current_balance"), zero_money())
     return (accounts.where(F.col("status") == "open")
-            .groupBy("customer_id")
+            .groupBy(*keys)
             .agg(F.size(F.collect_set("account_type")).cast("bigint").alias("product_count"),
                  F.bool_or(t == "savings").alias("has_savings"),
                  F.bool_or(t == "credit_card").alias("has_credit_card"),
@@ -189,20 +190,21 @@ FEATURE_COLUMNS = [
 
 
 def assemble_features(customers: DataFrame, holding_rows: DataFrame, activity_rows: DataFrame,
-                      w: Windows) -> DataFrame:
+                      w: Windows, keys: Sequence[str] = ("customer_id",), also: Sequence[str] = ()) -> DataFrame:
     """Join the per-customer reductions to the customer master and fill defaults.
 
     Exactly one row per customers row: owners and ledger ids missing from
     customers are dropped by the left joins. Without open accounts a customer
     gets 0 and false; without ledger rows, 0 counts and sums, digital_share 0,
     NULL last_txn_date and ratios, and days_since_last_txn 9999.
+    The reductions join on ``keys``; columns of ``customers`` named in ``also`` are kept.
     """
     long0 = F.lit(0).cast("bigint")
-    base = (customers.select("customer_id", "branch", "joined_date", "true_profile")
-            .join(holding_rows, "customer_id", "left")
-            .join(activity_rows, "customer_id", "left"))
+    base = (customers.select(*also, "customer_id", "branch", "joined_date", "true_profile")
+            .join(holding_rows, list(keys), "left")
+            .join(activity_rows, list(keys), "left"))
     filled = base.select(
-        "customer_id", "branch", "joined_date", "true_profile", "last_txn_date",
+        *also, "customer_id", "branch", "joined_date", "true_profile", "last_txn_date",
         F.coalesce("product_count", long0).alias("product_count"),
         *[F.coalesce(c, F.lit(False)).alias(c) for c in ("has_savings", "has_credit_card", "has_loan")],
         *[F.coalesce(c, zero_money()).alias(c) for c in ("checking_balance", "savings_balance", "deposit_balance",
@@ -212,7 +214,7 @@ def assemble_features(customers: DataFrame, holding_rows: DataFrame, activity_ro
                                                    "salary_credits_prior", "digital_rows", "ledger_rows")],
     )
     return filled.select(
-        "customer_id", "branch", "joined_date",
+        *also, "customer_id", "branch", "joined_date",
         month_diff("joined_date", w.as_of).alias("tenure_months"),
         "product_count", "has_savings", "has_credit_card", "has_loan",
         "checking_balance", "savings_balance", "deposit_balance",

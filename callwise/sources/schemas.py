@@ -2,7 +2,7 @@
 fixed (money as decimal(18,2), dates as dates) instead of trusting files."""
 
 from pyspark.sql.types import (
-    DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 MONEY = DecimalType(18, 2)
@@ -49,6 +49,14 @@ ACCOUNT_UPDATES_SCHEMA = StructType([
     StructField("updated_at", TimestampType()),
 ])
 
+CALL_OUTCOMES_SCHEMA = StructType([
+    StructField("contact_id", LongType()),
+    StructField("customer_id", LongType()),
+    StructField("call_date", DateType()),
+    StructField("called", BooleanType()),
+    StructField("outcome", BooleanType()),
+])
+
 SEGMENT_THRESHOLDS_SCHEMA = StructType([
     StructField("new_customer_months", IntegerType()),
     StructField("dormant_days", IntegerType()),
@@ -65,6 +73,7 @@ INPUT_SCHEMAS = {
     "accounts": ACCOUNTS_SCHEMA,
     "txns": TXNS_SCHEMA,
     "account_updates": ACCOUNT_UPDATES_SCHEMA,
+    "call_outcomes": CALL_OUTCOMES_SCHEMA,
     "segment_thresholds": SEGMENT_THRESHOLDS_SCHEMA,
     "run_params": RUN_PARAMS_SCHEMA,
 }
