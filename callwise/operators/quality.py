@@ -52,26 +52,26 @@ def input_checks(customers: DataFrame, accounts: DataFrame, txns: DataFrame, as_
                                     ("unknown_type", F.col("unknown_type")),
                                     ("unknown_status", F.col("unknown_status"))])))
 
-    # Replays are exact copies: one aggregation on the whole row gives both the
-    # distinct rows and how many copies each had.
-    copies = txns.groupBy(*txns.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    replays = copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("replayed_rows"))
-    ledger = copies.drop("_copies")
+    # Replays are exact copies, so the checked columns tell them apart from other rows. One row
+    # per owner then carries all counts to the single join with the customer master.
+    checked = txns.select("txn_id", "customer_id", "txn_date", "category", "amount", "posted_at")
+    copies = checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("_copies"))
     late_cutoff = (F.unix_date("txn_date").cast("bigint") + 2) * F.lit(86_400_000_000)
-    t_vals = ledger.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
+    per_owner = copies.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("_copies") - 1).alias("replayed_rows"),
         F.count_if(~F.coalesce(F.col("category").isin(*LEDGER_CATEGORIES), F.lit(False))).alias("unknown_category"),
         F.count_if(F.col("amount").isNull()).alias("null_amount"),
         F.count_if(F.col("txn_date") > F.lit(as_of)).alias("future_dated"),
         F.count_if(F.unix_micros("posted_at") >= late_cutoff).alias("late_posted"))
-    t = (replays.crossJoin(t_vals).crossJoin(_orphan_rows(ledger, customers))
-         .select(_rows("txns", [("replayed_rows", F.col("replayed_rows")),
-                                ("null_customer", F.col("null_customer")),
-                                ("orphan_customer", F.col("orphans")),
-                                ("unknown_category", F.col("unknown_category")),
-                                ("null_amount", F.col("null_amount")),
-                                ("future_dated", F.col("future_dated")),
-                                ("late_posted", F.col("late_posted"))])))
+    known = customers.select("customer_id").distinct().withColumn("known", F.lit(True))
+    no_owner = F.col("customer_id").isNull()
+    counts = {"replayed_rows": F.col("replayed_rows"), "null_customer": F.when(no_owner, F.col("rows")),
+              "orphan_customer": F.when(~no_owner & F.col("known").isNull(), F.col("rows")),
+              **{n: F.col(n) for n in ("unknown_category", "null_amount", "future_dated", "late_posted")}}
+    t = (per_owner.join(known, "customer_id", "left")
+         .agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(n) for n, v in counts.items()])
+         .select(_rows("txns", [(n, F.col(n)) for n in counts])))
     return c.unionByName(a).unionByName(t).select("col.tbl", "col.check", "col.violations")
 
 

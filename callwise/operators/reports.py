@@ -123,15 +123,20 @@ def reason_lift(targets: DataFrame, customers: DataFrame) -> DataFrame:
         .alias("lift"))
 
 
-def target_totals(features: DataFrame, targets: DataFrame) -> DataFrame:
-    """How far the call list narrows the base and the deposits it covers."""
-    f = features.agg(F.count(F.lit(1)).alias("customers"),
-                     F.coalesce(F.sum("deposit_balance"), F.lit(0)).cast(MONEY).alias("deposits_total"),
-                     F.count_if(F.col("last_txn_date").isNull()).alias("no_ledger"),
-                     F.count_if(F.col("product_count") == 0).alias("no_open_account"))
-    t = targets.agg(F.count(F.lit(1)).alias("targeted"),
-                    F.coalesce(F.sum("deposit_balance"), F.lit(0)).cast(MONEY).alias("deposits_covered"))
-    return f.crossJoin(F.broadcast(t)).select(
+def target_totals(segments: DataFrame, e: Eligibility, rules: Sequence[ReasonRule]) -> DataFrame:
+    """How far the call list narrows the base and the deposits it covers, in one aggregation."""
+    targeted = F.col(TOP).isNotNull()
+
+    def deposits(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY)
+
+    totals = with_top_reason(segments, e, rules).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(targeted).alias("targeted"),
+        deposits(F.col("deposit_balance")).alias("deposits_total"),
+        deposits(F.when(targeted, F.col("deposit_balance"))).alias("deposits_covered"),
+        F.count_if(F.col("last_txn_date").isNull()).alias("no_ledger"),
+        F.count_if(F.col("product_count") == 0).alias("no_open_account"))
+    return totals.select(
         "customers", "targeted", _pct(F.col("targeted"), F.col("customers")).alias("pct_targeted"),
         "deposits_total", "deposits_covered", "no_ledger", "no_open_account")
 

@@ -50,7 +50,7 @@ def reason_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the target list narrows the base, and deposits covered."""
     chain = Chain.load(spark, data_dir)
-    return rep.target_totals(chain.features, chain.targets)
+    return rep.target_totals(chain.segments, chain.config.eligibility, chain.config.rules)
 
 
 def reason_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

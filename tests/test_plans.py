@@ -7,6 +7,7 @@ import tempfile
 from callwise.operators import reports as rep
 from callwise.operators import segments as seg
 from callwise.operators import targeting as tgt
+from callwise.plans import ledger_jobs, reports
 from callwise.plans.chain import Chain
 from tests.conftest import data_dir
 
@@ -33,6 +34,16 @@ def test_filters_and_columns_reach_the_scans(spark):
     assert "description" not in p and "posted_at" not in p and "birth_year" not in p
 
 
+def test_checks_and_totals_scan_the_ledger_once(spark):
+    folder = data_dir("sf0.01")
+    checks, totals = ledger_jobs.input_checks(spark, folder), reports.target_totals(spark, folder)
+    assert plan(checks).count("txns.parquet") == plan(totals).count("txns.parquet") == 1
+    assert "description" not in plan(checks)
+    chain, got = Chain.load(spark, folder), totals.first()
+    deposits = [r.deposit_balance for r in chain.targets.select("deposit_balance").collect()]
+    assert (got.customers, got.targeted, got.deposits_covered) == (chain.features.count(), len(deposits), sum(deposits))
+
+
 def test_decisions_add_no_shuffle(spark):
     chain = Chain.load(spark, data_dir("sf0.01"))
     path = tempfile.mkdtemp(prefix="features-", dir="/tmp")
