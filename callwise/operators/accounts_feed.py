@@ -10,7 +10,7 @@ change nothing. Picking the winner is a ``max`` over a struct ordered by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callwise.operators.synth import ordered_ids
@@ -18,6 +18,9 @@ from callwise.operators.synth import ordered_ids
 ACCOUNT_COLUMNS = ["account_id", "customer_id", "account_type", "opened_date", "current_balance", "status"]
 IMAGE = ["customer_id", "account_type", "opened_date", "current_balance", "status"]
 
+#: Versions in one block of the account history, the most of one account that one task joins.
+HISTORY_BLOCK = 100_000
+
 
 def distinct_feed(updates: DataFrame) -> DataFrame:
     """Feed rows with replays (equal update_id, equal rows) kept once."""
@@ -45,6 +48,10 @@ def open_book(merged: DataFrame) -> DataFrame:
     return merged.where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
 
 
+def _block(position: str) -> Column:
+    return F.floor(F.col(position) / F.lit(HISTORY_BLOCK))
+
+
 def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of every account with its validity interval.
 
@@ -58,7 +65,8 @@ def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     job. Instead every version gets its position in the global order
     (account, source, valid_from, update_id), computed over range partitions
     that split a busy account across tasks. An account's first and last
-    positions come from a map-side combined aggregate, and the next version is
+    positions come from a map-side combined aggregate and are joined per account and
+    block of positions, so no task gets more than a block of one account. The next version is
     found by an equi-join on position + 1, which is unique per row.
     """
     base = accounts.select("account_id", F.lit(0).alias("_src"), F.lit("base").alias("op"),
@@ -70,9 +78,10 @@ def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     order = [F.col(c).asc() for c in ("account_id", "_src", "valid_from", "update_id")]
     versions = ordered_ids(base.unionByName(feed), order, "_seq")
     bounds = versions.groupBy("account_id").agg(F.min("_seq").alias("_first"), F.max("_seq").alias("_last"))
+    bounds = bounds.withColumn("_block", F.explode(F.sequence(_block("_first"), _block("_last"))))
     following = versions.select((F.col("_seq") - 1).alias("_seq"), F.col("account_id").alias("_next_account"),
                                 F.col("valid_from").alias("_next_from"))
-    joined = versions.join(bounds, "account_id").join(following, "_seq", "left")
+    joined = versions.withColumn("_block", _block("_seq")).join(bounds, ["account_id", "_block"]).join(following, "_seq", "left")
     return joined.select(
         "account_id", (F.col("_seq") - F.col("_first")).cast("int").alias("version"), "op", "valid_from",
         F.when(F.col("_next_account") == F.col("account_id"), F.col("_next_from")).alias("valid_to"),

@@ -145,6 +145,40 @@ def customer_activity(ledger: DataFrame, w: Windows) -> DataFrame:
     return ledger.groupBy("customer_id").agg(*aggs)
 
 
+def customer_days(ledger: DataFrame, w: Windows) -> DataFrame:
+    """What the features need of each (customer, booking day) of a deduplicated ledger.
+
+    The values hold for any as-of date, and they add up: the days of new rows can be
+    put beside days counted earlier.
+    """
+    amount = F.col("amount")
+    return ledger.groupBy("customer_id", "txn_date").agg(
+        F.count(F.lit(1)).alias("day_rows"),
+        F.count_if(F.col("channel").isin(*w.digital_channels)).alias("day_digital"),
+        F.count_if(F.col("category") == w.salary_category).alias("day_salary"),
+        _money_sum(amount > 0, amount).alias("day_inflow"),
+        (-_money_sum(amount < 0, amount)).cast(MONEY).alias("day_outflow"))
+
+
+def activity_of_days(days: DataFrame, w: Windows) -> DataFrame:
+    """The columns of :func:`customer_activity` for ``w.as_of``, from :func:`customer_days`."""
+    def rows(value: str, cond: Column | None = None) -> Column:
+        counted = F.col(value) if cond is None else F.when(cond, F.col(value))
+        return F.coalesce(F.sum(counted), F.lit(0)).cast("bigint")
+
+    recent, prior = is_recent(w), is_prior(w)
+    return days.groupBy("customer_id").agg(
+        *recency_aggs(),
+        rows("day_rows", recent).alias("txn_recent"), rows("day_rows", prior).alias("txn_prior"),
+        _money_sum(recent, F.col("day_inflow")).alias("inflow_recent"),
+        _money_sum(prior, F.col("day_inflow")).alias("inflow_prior"),
+        _money_sum(recent, F.col("day_outflow")).alias("outflow_recent"),
+        _money_sum(in_year(w), F.col("day_inflow") - F.col("day_outflow")).alias("net_flow_12m"),
+        rows("day_digital").alias("digital_rows"), rows("day_rows").alias("ledger_rows"),
+        rows("day_salary", recent).alias("salary_credits_recent"),
+        rows("day_salary", prior).alias("salary_credits_prior"))
+
+
 def activity_counts(ledger: DataFrame, w: Windows) -> DataFrame:
     return ledger.groupBy("customer_id").agg(*activity_count_aggs(w))
 

@@ -14,9 +14,10 @@ from callwise.operators import backtest, sketches
 from callwise.operators import targeting as tgt
 from callwise.operators.features import distinct_ledger
 from callwise.plans.chain import Chain
-from callwise.sources.storage import TableStore
+from callwise.sources.storage import TableStore, gathered
 from callwise.sources.tables import read_input
 
+SEGMENT_HISTORY = "segments_by_date"
 RULES_CONF = "spark.callwise.reason_rules"
 
 
@@ -28,21 +29,26 @@ def _history_dates(as_of: dt.date) -> list[dt.date]:
 def segment_history(spark: SparkSession, data_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
     """Segments at each month end of the last year from rows known by then.
 
-    The history table is partitioned by as_of_date. Each run writes a new
-    version holding the earlier version's other dates and this run's dates,
-    so rerunning a date replaces that date and keeps the rest.
+    Each run writes the dates it was asked for, one folder per date. The history holds each
+    date as its latest run wrote it (see ``stored_segments``), so rerunning a date replaces
+    that date and leaves the rest as it is.
     """
     chain = Chain.load(spark, data_dir)
     dates = dates or _history_dates(chain.config.windows.as_of)
     hist = backtest.segments_as_of(chain.bank.customers, chain.bank.txns, dates, chain.config.thresholds,
                                    chain.config.windows)
+    written = TableStore.for_dataset(spark, data_dir).write(
+        SEGMENT_HISTORY, gathered(hist.withColumn("day", F.col("as_of_date")), "day"), split_by="day")
+    return written.select("as_of_date", "customer_id", "segment")
+
+
+def stored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dates of the segment history written so far."""
     store = TableStore.for_dataset(spark, data_dir)
-    if store.exists("segment_history"):
-        kept = store.read("segment_history").where(~F.col("as_of_date").isin(*dates))
-        hist = kept.unionByName(hist)
-    table = store.write("segment_history", hist, partition_by=["as_of_date"])
-    return (table.where(F.col("as_of_date").isin(*dates))
-            .select("as_of_date", "customer_id", "segment"))
+    days = store.newest_folders(store.committed_versions(SEGMENT_HISTORY), "day")
+    if not days:
+        raise FileNotFoundError(f"no segment history under {store.root}")
+    return spark.read.parquet(*days.values()).select("as_of_date", "customer_id", "segment")
 
 
 def reason_history(spark: SparkSession, data_dir: str) -> DataFrame:

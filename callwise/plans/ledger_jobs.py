@@ -59,7 +59,7 @@ def ingest_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tagged = quality.tag_ledger(read_input(spark, data_dir, "txns"))
     store = TableStore.for_dataset(spark, data_dir)
-    store.write("txns_ingested", tagged, partition_by=["outcome"])
+    store.write("txns_ingested", tagged, split_by="outcome")
     version = store.current_version("txns_ingested")
     return spark.read.schema(TXNS_SCHEMA).parquet(f"{version}/outcome={quality.VALID}")
 

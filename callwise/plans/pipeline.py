@@ -10,7 +10,7 @@ whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwise.operators import features as feat
@@ -19,7 +19,7 @@ from callwise.operators import segments as seg
 from callwise.operators import targeting as tgt
 from callwise.functions import utc_midnight_micros
 from callwise.plans.chain import Chain
-from callwise.sources.storage import GROUP_MARKER, TableStore
+from callwise.sources.storage import GROUP_MARKER, TableStore, gathered
 
 
 def run_outreach(chain: Chain, store: TableStore) -> DataFrame:
@@ -55,117 +55,124 @@ def outreach_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- incremental refresh -----------------------------------------------------------
 
-ADDITIVE = ["txn_recent", "txn_prior", "inflow_recent", "inflow_prior", "outflow_recent", "net_flow_12m",
-            "digital_rows", "ledger_rows", "salary_credits_recent", "salary_credits_prior"]
-
+class FeatureRefresher:
+    """Keeps the features table current as ledger rows arrive or the as-of date moves.
 
-def merge_activity(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """Per-customer activity of old rows plus new rows: counts and sums add,
-    the latest date is the later one."""
-    j = old.alias("o").join(delta.alias("d"), "customer_id", "full_outer")
-    cols = [F.greatest(F.col("o.last_txn_date"), F.col("d.last_txn_date")).alias("last_txn_date")]
-    for c in ADDITIVE:
-        total = F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))
-        cols.append(total.cast(old.schema[c].dataType).alias(c))
-    return j.select("customer_id", *cols)
+    Customers are dealt into ``buckets`` by a hash of their id. Three datasets are kept, each split
+    into folders so that a refresh reads and writes only what its rows touch:
 
+    * the ids of ledger rows already counted, by booking day. A replay is an exact copy, so
+      only the days of the arriving rows can hold its id;
+    * per customer and booking day, sums that hold for any as-of date, by bucket;
+    * the features, by bucket. The table is each bucket as last written.
 
-class FeatureRefresher:
-    """Keeps the features table current as ledger rows arrive.
-
-    State kept next to the features table: per-customer additive activity
-    (window counts and sums, latest date) and the ids of ledger rows already
-    counted. A refresh counts only rows whose txn_id is new, adds their
-    activity to the affected customers and rewrites only those customers'
-    feature rows, so the table always equals a full rebuild over every row
-    seen so far, and a repeated refresh changes nothing.
-
-    The id list is append-only: a build stores every id it counted, and each
-    refresh stores only the ids it added, so a refresh writes in proportion to
-    its new rows. The ids counted so far are the parts of the committed
-    versions back to the latest build.
+    A refresh adds ids and days, and rewrites the features of the buckets with new rows, or of all
+    buckets if the as-of date has moved. The table then equals a full rebuild over every row
+    seen so far, and a repeated refresh changes nothing. Each refresh adds folders
+    to read; a new ``build`` brings them together again.
     """
 
-    GROUP = "features_refresh"
-    PARTS = ["customer_features", "activity_state"]
-    BASE_IDS, NEW_IDS = "seen_txns_base", "seen_txns_new"
+    BASE_IDS, NEW_IDS, DAYS = "counted_ids_base", "counted_ids_new", "customer_days"
+    ALL_FEATURES, SOME_FEATURES, AS_OF = "features_of_all", "features_of_touched", "as_of"
 
-    def __init__(self, chain: Chain, store: TableStore):
-        self.chain, self.store = chain, store
+    def __init__(self, chain: Chain, store: TableStore, buckets: int = 32):
+        self.chain, self.store, self.buckets = chain, store, buckets
+        self.group = f"features_refresh_{buckets}"
         self.w = chain.config.windows
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int")
+
     def _ledger(self, txns: DataFrame) -> DataFrame:
-        return feat.distinct_ledger(txns.select("txn_id", "customer_id", "txn_date", "category", "amount",
-                                                "channel"))
-
-    def _seen_ids(self) -> DataFrame:
-        paths = []
-        for version in self.store.committed_versions(self.GROUP, marker=GROUP_MARKER):
-            if self.store.has_part(version, self.NEW_IDS):
-                paths.append(f"{version}/{self.NEW_IDS}")
-            elif self.store.has_part(version, self.BASE_IDS):
-                paths.append(f"{version}/{self.BASE_IDS}")
-                return self.store.spark.read.parquet(*paths)
-        raise FileNotFoundError(f"{self.GROUP} has no committed build under {self.store.root}")
-
-    def _ids(self, txns: DataFrame) -> DataFrame:
-        """Distinct ids of the ledger rows ``txns`` contributes (those with a customer)."""
-        return txns.where(F.col("customer_id").isNotNull()).select("txn_id").distinct()
+        """Distinct rows with a customer; ``day`` is the booking day's number, 0 without one."""
+        rows = feat.distinct_ledger(txns.select("txn_id", "customer_id", "txn_date", "category", "amount", "channel"))
+        return rows.withColumn("day", F.coalesce(F.unix_date("txn_date"), F.lit(0)))
+
+    def _days(self, ledger: DataFrame) -> DataFrame:
+        return gathered(feat.customer_days(ledger, self.w).withColumn("bucket", self._bucket()), "bucket")
+
+    def _features(self, days: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+        """Features of the customers in ``buckets`` (None: all) from all their days."""
+        customers, accounts = self.chain.bank.customers, self.chain.bank.accounts
+        if buckets is not None:
+            customers, accounts = (t.where(self._bucket().isin(buckets)) for t in (customers, accounts))
+        rows = feat.assemble_features(customers, feat.holdings(accounts), feat.activity_of_days(days, self.w), self.w)
+        return gathered(rows.withColumn("bucket", self._bucket()), "bucket")
+
+    def _as_of(self) -> DataFrame:
+        return self.store.spark.range(1).select(F.lit(self.w.as_of).alias("as_of"))
+
+    def _versions(self) -> list[str]:
+        """Committed versions back to the latest build, newest first."""
+        versions = []
+        for version in self.store.committed_versions(self.group, marker=GROUP_MARKER):
+            versions.append(version)
+            if self.store.has_part(version, self.BASE_IDS):
+                return versions
+        raise FileNotFoundError(f"{self.group} has no committed build under {self.store.root}")
+
+    def _stored(self, datasets: list[str], split_by: str, values: list[int] | None, like: DataFrame) -> DataFrame:
+        """Rows of ``datasets`` in the folders of ``values`` (None: all), with the columns of
+        ``like`` but for ``split_by``."""
+        paths = [path for dataset in datasets for value, path in self.store.folders(dataset, split_by).items()
+                 if values is None or int(value) in values]
+        schema = like.drop(split_by).schema
+        spark = self.store.spark
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def current(self) -> DataFrame:
+        """The features table: each bucket as last written."""
+        datasets = []
+        for version in self._versions():
+            whole = self.store.has_part(version, self.ALL_FEATURES)
+            datasets.append(f"{version}/{self.ALL_FEATURES if whole else self.SOME_FEATURES}")
+            if whole:
+                break
+        paths = self.store.newest_folders(datasets, "bucket").values()
+        schema = self.chain.features.schema
+        spark = self.store.spark
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
     def build(self, txns: DataFrame) -> DataFrame:
-        """Full build from ``txns``; replaces the table and its state.
-
-        The activity state is written first and the features are assembled
-        from the written state, so the ledger is aggregated once.
-        """
-        bank = self.chain.bank
-        out = self.store.write_group(self.GROUP, {
-            "activity_state": feat.customer_activity(self._ledger(txns), self.w),
-            "customer_features": lambda done: feat.assemble_features(
-                bank.customers, feat.holdings(bank.accounts), done["activity_state"], self.w),
-            self.BASE_IDS: self._ids(txns)})
-        return out["customer_features"]
+        """Full build from ``txns``; replaces the table and all that is kept for it."""
+        ledger = self._ledger(txns)
+        self.store.write_group(self.group, {
+            self.DAYS: self._days(ledger),
+            self.ALL_FEATURES: lambda done: self._features(done[self.DAYS]),
+            self.AS_OF: self._as_of(),
+            self.BASE_IDS: gathered(ledger.select("txn_id", "day"), "day")},
+            split_by={self.DAYS: "bucket", self.ALL_FEATURES: "bucket", self.BASE_IDS: "day"})
+        return self.current()
 
     def refresh(self, txns: DataFrame) -> DataFrame:
         """Apply ledger rows not yet counted; returns the refreshed table.
 
-        The new table, state and added ids are committed as one version, so a
-        refresh stopped part-way leaves the previous version in place and
-        running it again counts nothing twice. Parts are written in order,
-        each from the ones before it:
-
-        * the new ids: arriving ids minus those already counted, found by a
-          semi-join of the stored ids with the arriving ids (the small side);
-        * ``activity_touched``: old activity plus the new rows' activity, for
-          the customers the new rows touch;
-        * the features and the state, with those customers' rows replaced.
+        All parts are committed as one version, so a refresh stopped part-way leaves the previous
+        version in place and running it again counts nothing twice.
         """
-        cur = self.store.read_group(self.GROUP, self.PARTS)
-        old_state, old_features = cur["activity_state"], cur["customer_features"]
+        versions = self._versions()
+        moved = self.store.spark.read.parquet(f"{versions[0]}/{self.AS_OF}").first()["as_of"] != self.w.as_of
         arrived = self._ledger(txns)
-        arrived_ids = self._ids(arrived)
-        counted = self._seen_ids().join(arrived_ids, "txn_id", "left_semi")
-        bank = self.chain.bank
-
-        def touched(done: dict[str, DataFrame]) -> DataFrame:
-            delta = feat.customer_activity(arrived.join(done[self.NEW_IDS], "txn_id", "left_semi"), self.w)
-            return merge_activity(old_state.join(delta.select("customer_id"), "customer_id", "left_semi"), delta)
+        ids = arrived.select("txn_id", "day")
+        booked = [r["day"] for r in ids.select("day").distinct().collect()]  # no more than calendar days
+        id_sets = [f"{v}/{self.NEW_IDS}" for v in versions[:-1]] + [f"{versions[-1]}/{self.BASE_IDS}"]
+        # The arriving ids are the small side of both joins.
+        counted = self._stored(id_sets, "day", booked, ids).join(ids, "txn_id", "left_semi").select("txn_id")
 
         def features(done: dict[str, DataFrame]) -> DataFrame:
-            changed = done["activity_touched"]
-            keys = changed.select("customer_id")
-            rebuilt = feat.assemble_features(bank.customers.join(keys, "customer_id", "left_semi"),
-                                             feat.holdings(bank.accounts), changed, self.w)
-            return old_features.join(keys, "customer_id", "left_anti").unionByName(rebuilt)
-
-        def state(done: dict[str, DataFrame]) -> DataFrame:
-            changed = done["activity_touched"]
-            return old_state.join(changed.select("customer_id"), "customer_id", "left_anti").unionByName(changed)
-
-        out = self.store.write_group(self.GROUP, {
-            self.NEW_IDS: arrived_ids.join(counted, "txn_id", "left_anti"),
-            "activity_touched": touched, "customer_features": features, "activity_state": state})
-        return out["customer_features"]
+            new = done[self.DAYS]
+            touched = None if moved else [r["bucket"] for r in new.select("bucket").distinct().collect()]
+            earlier = self._stored([f"{v}/{self.DAYS}" for v in versions], "bucket", touched, new)
+            return self._features(earlier.unionByName(new.drop("bucket")), touched)
+
+        table = self.ALL_FEATURES if moved else self.SOME_FEATURES
+        self.store.write_group(self.group, {
+            self.NEW_IDS: gathered(ids.join(counted, "txn_id", "left_anti"), "day"),
+            self.DAYS: lambda done: self._days(arrived.join(done[self.NEW_IDS], "txn_id", "left_semi")),
+            table: features,
+            self.AS_OF: self._as_of()},
+            split_by={self.NEW_IDS: "day", self.DAYS: "bucket", table: "bucket"})
+        return self.current()
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

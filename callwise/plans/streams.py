@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callwise.config import Windows
+from callwise.operators.features import activity_of_days
 from callwise.sources.schemas import TXNS_SCHEMA
 from callwise.sources.storage import BatchFolders, TableStore
 from callwise.sources.tables import read_run_params
@@ -52,7 +53,7 @@ def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain per-customer window counts and recency from the ledger stream."""
     store = _store(spark, data_dir)
     w = Windows().with_as_of(read_run_params(spark, data_dir))
-    ls.customer_activity(ls.read_ledger_stream(spark, ledger_source(data_dir)), w, store, "customer_activity",
-                         store.path("_checkpoints/customer_activity"))
-    return store.read("customer_activity").select(
+    ls.customer_days(ls.read_ledger_stream(spark, ledger_source(data_dir)), w, store, "customer_days",
+                     store.path("_checkpoints/customer_days"))
+    return store.write("customer_activity", activity_of_days(store.read("customer_days"), w)).select(
         "customer_id", "txn_recent", "txn_prior", "salary_credits_recent", "salary_credits_prior", "last_txn_date")

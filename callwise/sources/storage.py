@@ -53,6 +53,12 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def gathered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` dealt so that a write split by ``column`` makes few files per value; Spark still
+    shares a frequent value between tasks."""
+    return df.hint("rebalance", F.col(column))
+
+
 class TableStore:
     """Named tables under one root folder, replaced whole on every write."""
 
@@ -70,40 +76,55 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and return the rows written."""
+    def write(self, name: str, df: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Write ``df`` as the new version of table ``name`` and return the rows written.
+
+        With ``split_by``, each value of that column gets a folder of its own.
+        """
         version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(version)
-        return self.spark.read.parquet(version)
-
-    def write_group(self, name: str, parts: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]]
-                    ) -> dict[str, DataFrame]:
+        return self._write_new(version, df, split_by)
+
+    def _write_new(self, path: str, df: DataFrame, split_by: str | None) -> DataFrame:
+        if split_by is None:
+            df.write.mode("errorifexists").parquet(path)
+        else:
+            df.write.mode("errorifexists").partitionBy(split_by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def folders(self, dataset: str, split_by: str) -> dict[str, str]:
+        """The folder of each value of ``split_by`` in the dataset at path ``dataset``.
+
+        Rows read from such a folder lack the column that names it.
+        """
+        p, fs = hadoop_fs(self.spark, dataset)
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return {n.split("=", 1)[1]: f"{dataset}/{n}" for n in names if n.startswith(f"{split_by}=")}
+
+    def newest_folders(self, datasets: list[str], split_by: str) -> dict[str, str]:
+        """As ``folders``, each value's folder being that of the first of ``datasets`` that has one."""
+        found: dict[str, str] = {}
+        for dataset in datasets:
+            found = self.folders(dataset, split_by) | found
+        return found
+
+    def write_group(self, name: str, parts: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
+                    split_by: dict[str, str] | None = None) -> dict[str, DataFrame]:
         """Write several datasets as one version of ``name``, visible together.
 
         Parts are written in order under the new version folder; a part given
         as a function is built from the parts already written (read back from
         their files), so it reuses their results instead of recomputing
-        them. A final empty commit marker makes the version visible, so a
+        them. ``split_by`` names the parts to split into folders and their column. A final empty commit marker makes the version visible, so a
         reader sees all parts of a version or none of them.
         """
         version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         written: dict[str, DataFrame] = {}
         for part, df in parts.items():
             frame = df(dict(written)) if callable(df) else df
-            frame.write.mode("errorifexists").parquet(f"{version}/{part}")
-            written[part] = self.spark.read.parquet(f"{version}/{part}")
+            written[part] = self._write_new(f"{version}/{part}", frame, (split_by or {}).get(part))
         self.spark.range(0).write.mode("errorifexists").parquet(f"{version}/{_COMMIT}")
         return written
 
-    def read_group(self, name: str, parts: list[str]) -> dict[str, DataFrame]:
-        path = self.current_version(name, marker=GROUP_MARKER)
-        if path is None:
-            raise FileNotFoundError(f"group {name} has no committed version under {self.root}")
-        return {p: self.spark.read.parquet(f"{path}/{p}") for p in parts}
-
     def committed_versions(self, name: str, marker: str = _SUCCESS) -> list[str]:
         """Paths of the committed versions of ``name``, newest first."""
         p, fs = hadoop_fs(self.spark, self.path(name))

@@ -11,7 +11,7 @@ take one committed attempt per batch), so no row is lost or counted twice.
 
 * ``ingest``: valid rows appended to a clean ledger, invalid rows to a
   quarantine, each batch written to its own folder (``BatchFolders``).
-* ``daily_activity`` and ``customer_activity``: streaming aggregations in
+* ``daily_activity`` and ``customer_days``: streaming aggregations in
   update mode. Each update carries the full current value of its key; a batch
   writes only its updates to an update log (see ``keyed_updates``), so its
   cost follows the batch, not the table, and a replayed batch writes the same
@@ -112,10 +112,13 @@ def daily_activity(stream: DataFrame, store: TableStore, table: str, checkpoint:
                        until_caught_up)
 
 
-def customer_activity(stream: DataFrame, w: Windows, store: TableStore, table: str, checkpoint: str,
-                      until_caught_up: bool = True) -> StreamingQuery:
-    """Keep per-customer window counts, salary counts and latest date current."""
+def customer_days(stream: DataFrame, w: Windows, store: TableStore, table: str, checkpoint: str,
+                  until_caught_up: bool = True) -> StreamingQuery:
+    """Keep current, per (customer, booking day), what features need of the ledger.
+
+    The as-of date is no part of the state: ``features.activity_of_days`` derives the window
+    counts of any date from the table.
+    """
     rows = distinct_rows(stream).where(F.col("customer_id").isNotNull())
-    agg = rows.groupBy("customer_id").agg(*feat.activity_count_aggs(w), *feat.salary_credit_aggs(w),
-                                          *feat.recency_aggs())
-    return _run_folded(agg, KeyedUpdates(store, table, ["customer_id"]), checkpoint, until_caught_up)
+    return _run_folded(feat.customer_days(rows, w), KeyedUpdates(store, table, ["customer_id", "txn_date"]),
+                       checkpoint, until_caught_up)

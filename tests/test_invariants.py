@@ -3,11 +3,15 @@ independence, idempotent reruns, run-time rules and learned-profile quality."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import tempfile
+from dataclasses import replace
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from callwise.operators import synth
+from callwise.operators import accounts_feed, synth
 from callwise.plans import analysis, pipeline, reports
 from callwise.plans.chain import Chain
 from callwise.sources.storage import GROUP_MARKER, TableStore
@@ -116,12 +120,8 @@ def test_ingestion_quarantines_each_invalid_row_once(spark):
     assert bad_first == 0
 
 
-def test_account_history_with_one_busy_account(spark):
-    import datetime as dt
-    from decimal import Decimal
-
-    from callwise.operators import accounts_feed
-
+def test_account_history_with_one_busy_account(spark, monkeypatch):
+    monkeypatch.setattr(accounts_feed, "HISTORY_BLOCK", 7)  # the busy account spans several blocks
     # Made-up account book and change feed: account 1 carries a third of all
     # feed rows, with replays and a delete in the middle; account 3 has no feed.
     base = dt.datetime(2026, 1, 1)
@@ -161,8 +161,6 @@ def test_account_history_with_one_busy_account(spark):
 
 
 def test_refresh_in_steps_with_replays_equals_a_full_build(spark):
-    import tempfile
-
     path = data_dir("odd")
     chain = Chain.load(spark, path)
     txns = chain.bank.txns
@@ -173,7 +171,46 @@ def test_refresh_in_steps_with_replays_equals_a_full_build(spark):
     refresher.refresh(txns.where((day > 5) & (day <= 20)))  # days 6-10 are replays
     out = refresher.refresh(txns.where(day > 15))
     assert _rows(out) == _rows(chain.features)
-    newest = store.committed_versions(refresher.GROUP, marker=GROUP_MARKER)[0]
-    added = spark.read.parquet(f"{newest}/{refresher.NEW_IDS}")
+    newest = store.committed_versions(refresher.group, marker=GROUP_MARKER)[0]
+    added = spark.read.parquet(f"{newest}/{refresher.NEW_IDS}").select("txn_id")
     later = txns.where((day > 20) & F.col("customer_id").isNotNull()).select("txn_id").distinct()
     assert _rows(added) == _rows(later)
+
+
+def _at(chain: Chain, as_of: dt.date) -> Chain:
+    """The same inputs read as of another date."""
+    config = replace(chain.config, windows=replace(chain.config.windows, as_of=as_of))
+    return Chain(replace(chain.bank, config=config))
+
+
+def test_refresh_moves_the_as_of_date(spark):
+    chain = Chain.load(spark, data_dir("odd"))
+    txns = chain.bank.txns
+    store = TableStore(spark, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
+    early = F.dayofmonth("txn_date") <= 15
+    before = _at(chain, dt.date(2026, 7, 31))
+    assert _rows(pipeline.FeatureRefresher(before, store).build(txns.where(early))) == \
+        _rows(Chain(before.bank.with_txns(txns.where(early))).features)
+    assert _rows(pipeline.FeatureRefresher(chain, store).refresh(txns)) == _rows(chain.features)
+    assert _rows(pipeline.FeatureRefresher(before, store).refresh(txns.limit(0))) == _rows(before.features)
+
+
+def test_refresh_rewrites_only_touched_buckets(spark):
+    chain = Chain.load(spark, data_dir("sf0.01"))
+    txns = chain.bank.txns.where("customer_id IS NOT NULL")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
+    refresher = pipeline.FeatureRefresher(chain, store)
+    one = txns.agg(F.min("customer_id")).first()[0]
+    refresher.build(txns.where(F.col("customer_id") != one))
+    assert _rows(refresher.refresh(txns.where(F.col("customer_id") == one))) == _rows(chain.features)
+    newest = store.committed_versions(refresher.group, marker=GROUP_MARKER)[0]
+    assert len(store.folders(f"{newest}/{refresher.SOME_FEATURES}", "bucket")) == 1
+
+
+def test_rerun_of_one_date_replaces_that_date_of_the_segment_history(spark):
+    path = data_dir("odd")
+    whole = _rows(analysis.segment_history(spark, path))
+    day = dt.date(2026, 3, 31)
+    again = _rows(analysis.segment_history(spark, path, [day]))
+    assert again == [r for r in whole if r[0] == day]
+    assert _rows(analysis.stored_segments(spark, path)) == whole

@@ -79,7 +79,7 @@ def test_account_history_has_no_window_per_account(spark):
                                            read_input(spark, path, "account_updates")))
     # The only window is over the per-partition offsets (one row per partition).
     assert "windowspecdefinition(account_id" not in p
-    assert "hashpartitioning(account_id" in p and "partial_min(_seq" in p
+    assert "partial_min(_seq" in p
 
 
 def test_stream_update_log_reads_only_unfolded_batches(spark):

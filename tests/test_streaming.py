@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import time
+from dataclasses import replace
 
 from callwise.config import Windows
+from callwise.operators import features as feat
 from callwise.operators import ledger_series, quality
 from callwise.operators.features import distinct_ledger
 from callwise.sources.storage import BatchFolders, TableStore
@@ -66,13 +69,12 @@ def test_customer_activity_matches_batch_windows(spark):
     source = _split_ledger(spark, "sf0.01", 4)
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     store = TableStore(spark, root)
-    w = Windows()
-    ls.customer_activity(ls.read_ledger_stream(spark, source, 1), w, store, "activity", f"{root}/ck")
-    from callwise.operators import features as feat
-    ledger = distinct_ledger(spark.read.parquet(source).select("txn_id", "customer_id", "txn_date", "category"))
-    want = ledger.groupBy("customer_id").agg(*feat.activity_count_aggs(w), *feat.salary_credit_aggs(w),
-                                             *feat.recency_aggs())
-    assert _rows(store.read("activity").select(*want.columns)) == _rows(want)
+    ls.customer_days(ls.read_ledger_stream(spark, source, 1), Windows(), store, "days", f"{root}/ck")
+    ledger = distinct_ledger(spark.read.parquet(source).select(
+        "txn_id", "customer_id", "txn_date", "category", "amount", "channel"))
+    for w in (Windows(), replace(Windows(), as_of=dt.date(2026, 7, 1))):  # one table serves every date
+        want = feat.customer_activity(ledger, w)
+        assert _rows(feat.activity_of_days(store.read("days"), w).select(*want.columns)) == _rows(want)
 
 
 def test_update_log_keeps_the_newest_value_per_key(spark):
