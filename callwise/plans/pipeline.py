@@ -61,8 +61,8 @@ class FeatureRefresher:
     Customers are dealt into ``buckets`` by a hash of their id. Three datasets are kept, each split
     into folders so that a refresh reads and writes only what its rows touch:
 
-    * the ids of ledger rows already counted, by booking day. A replay is an exact copy, so
-      only the days of the arriving rows can hold its id;
+    * the ids of ledger rows already counted, by booking month. A replay is an exact copy,
+      so only the months of the arriving rows can hold its id;
     * per customer and booking day, sums that hold for any as-of date, by bucket;
     * the features, by bucket. The table is each bucket as last written.
 
@@ -84,9 +84,9 @@ class FeatureRefresher:
         return F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int")
 
     def _ledger(self, txns: DataFrame) -> DataFrame:
-        """Distinct rows with a customer; ``day`` is the booking day's number, 0 without one."""
+        """Distinct rows with a customer; ``month`` numbers the booking month, 0 without one."""
         rows = feat.distinct_ledger(txns.select("txn_id", "customer_id", "txn_date", "category", "amount", "channel"))
-        return rows.withColumn("day", F.coalesce(F.unix_date("txn_date"), F.lit(0)))
+        return rows.withColumn("month", F.coalesce(F.year("txn_date") * 12 + F.month("txn_date"), F.lit(0)))
 
     def _days(self, ledger: DataFrame) -> DataFrame:
         return gathered(feat.customer_days(ledger, self.w).withColumn("bucket", self._bucket()), "bucket")
@@ -140,8 +140,8 @@ class FeatureRefresher:
             self.DAYS: self._days(ledger),
             self.ALL_FEATURES: lambda done: self._features(done[self.DAYS]),
             self.AS_OF: self._as_of(),
-            self.BASE_IDS: gathered(ledger.select("txn_id", "day"), "day")},
-            split_by={self.DAYS: "bucket", self.ALL_FEATURES: "bucket", self.BASE_IDS: "day"})
+            self.BASE_IDS: gathered(ledger.select("txn_id", "month"), "month")},
+            split_by={self.DAYS: "bucket", self.ALL_FEATURES: "bucket", self.BASE_IDS: "month"})
         return self.current()
 
     def refresh(self, txns: DataFrame) -> DataFrame:
@@ -153,11 +153,11 @@ class FeatureRefresher:
         versions = self._versions()
         moved = self.store.spark.read.parquet(f"{versions[0]}/{self.AS_OF}").first()["as_of"] != self.w.as_of
         arrived = self._ledger(txns)
-        ids = arrived.select("txn_id", "day")
-        booked = [r["day"] for r in ids.select("day").distinct().collect()]  # no more than calendar days
+        ids = arrived.select("txn_id", "month")
+        booked = [r["month"] for r in ids.select("month").distinct().collect()]  # no more than calendar months
         id_sets = [f"{v}/{self.NEW_IDS}" for v in versions[:-1]] + [f"{versions[-1]}/{self.BASE_IDS}"]
         # The arriving ids are the small side of both joins.
-        counted = self._stored(id_sets, "day", booked, ids).join(ids, "txn_id", "left_semi").select("txn_id")
+        counted = self._stored(id_sets, "month", booked, ids).join(ids, "txn_id", "left_semi").select("txn_id")
 
         def features(done: dict[str, DataFrame]) -> DataFrame:
             new = done[self.DAYS]
@@ -167,11 +167,11 @@ class FeatureRefresher:
 
         table = self.ALL_FEATURES if moved else self.SOME_FEATURES
         self.store.write_group(self.group, {
-            self.NEW_IDS: gathered(ids.join(counted, "txn_id", "left_anti"), "day"),
+            self.NEW_IDS: gathered(ids.join(counted, "txn_id", "left_anti"), "month"),
             self.DAYS: lambda done: self._days(arrived.join(done[self.NEW_IDS], "txn_id", "left_semi")),
             table: features,
             self.AS_OF: self._as_of()},
-            split_by={self.NEW_IDS: "day", self.DAYS: "bucket", table: "bucket"})
+            split_by={self.NEW_IDS: "month", self.DAYS: "bucket", table: "bucket"})
         return self.current()
 
 
