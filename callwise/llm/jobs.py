@@ -109,6 +109,6 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("secrets", lambda s: s["kind"] != "random")
-    return secret_scan.scan_documents(docs, secret_scan.fit(docs)).select(
+    return secret_scan.scan_documents(docs, secret_scan.fit()).select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed("secrets").alias("spans"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callwise.llm.ordinary import ordinary_strings
 from callwise.llm.tokens import row_slices
 
 #: Kinds of spans in their order where starts are equal; the last is the Markov models' own.
@@ -103,27 +104,31 @@ class MarkovRatio:
         return float(self.ratio[codes[:-1], codes[1:]].sum())
 
 
-def fit(docs: DataFrame) -> MarkovRatio:
-    """Train both models: random strings against every long string of ``docs`` (text) that no pattern finds.
+def fit(ordinary: DataFrame | None = None) -> MarkovRatio:
+    """Train both models from labelled samples: random strings, and ordinary ones.
 
-    The counts cover all texts and are added up by Spark; only the sums, a number for each
-    pair of characters, reach the driver. A corpus without long strings leaves even shares.
+    ``ordinary`` (text) can add texts that are known to hold no secrets, such as a company's own
+    names. It must not be the texts to scan: their secrets would be learned as ordinary. The
+    long strings that no pattern finds in it are counted by Spark; only the sums, a number for
+    each pair of characters, reach the driver.
     """
     size = len(CHARACTERS)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size), np.int64)
-        for batch in row_slices(batches):
-            total += transitions([t[a:b] for t in batch.column("text").to_pylist() if t
-                                  for a, b in other_strings(t, pattern_spans(t))])
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total.ravel()[pairs])], names=["pair", "n"])
-
-    seen = (docs.select(F.col("text").cast("string").cast("binary").alias("text")).mapInArrow(counted, "pair long, n long")
-            .groupBy("pair").agg(F.sum("n").alias("n")).collect())  # at most one row for each pair of characters
-    ordinary = np.zeros(size * size, np.int64)
-    ordinary[[r["pair"] for r in seen]] = [r["n"] for r in seen]
-    return MarkovRatio(transitions(random_strings(20_000)), ordinary.reshape(size, size))
+    known = transitions(ordinary_strings(20_000))
+    if ordinary is not None:
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((size, size), np.int64)
+            for batch in row_slices(batches):
+                total += transitions([t[a:b] for t in batch.column("text").to_pylist() if t
+                                      for a, b in other_strings(t, pattern_spans(t))])
+            pairs = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total.ravel()[pairs])], names=["pair", "n"])
+
+        texts = ordinary.select(F.col("text").cast("string").cast("binary").alias("text"))
+        seen = (texts.mapInArrow(counted, "pair long, n long")
+                .groupBy("pair").agg(F.sum("n").alias("n")).collect())  # at most one row for each pair of characters
+        for r in seen:
+            known[divmod(r["pair"], size)] += r["n"]
+    return MarkovRatio(transitions(random_strings(20_000)), known)
 
 
 def find_spans(text: bytes, model: MarkovRatio | None) -> list[tuple[int, int, int]]:

@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mask in place of each secret and n_chars to match; null texts keep theirs."""
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return secret_scan.redact(docs, secret_scan.fit(docs)).withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return secret_scan.redact(docs, secret_scan.fit()).withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
