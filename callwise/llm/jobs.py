@@ -36,14 +36,14 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, with_ids: bool = True) -> DataFrame:
     """The documents as pieces of training sequences of 1024 ids; see ``packing.pack_documents``."""
-    return packing.pack_documents(docs, _tokenizer(BYTE_TOKENIZER), SEQUENCE_TOKENS, end_id=0, with_ids=False)
+    return packing.pack_documents(docs, _tokenizer(BYTE_TOKENIZER), SEQUENCE_TOKENS, end_id=0, with_ids=with_ids)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document stands in the training sequences, with its ids' checksum."""
-    return packed(_read(spark, data_dir, "documents"))
+    return packed(_read(spark, data_dir, "documents"), with_ids=False)
 
 
 def packed_id_files(spark: SparkSession, data_dir: str) -> DataFrame:

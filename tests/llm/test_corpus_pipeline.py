@@ -5,9 +5,12 @@ Texts, labels and credentials are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
 
@@ -66,6 +69,10 @@ def test_secrets_are_masked_and_lengths_follow(spark, folder):
 def test_the_stages_in_turn(spark, folder):
     packed = pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {i for i in range(400) if i % 4}
+    tokenizer, ids = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), {}
+    for r in packed.orderBy("doc_id", "start").collect():
+        ids.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert {i: tokenizer.decode(own[:-1]) for i, own in ids.items()} == {i: prose(i) for i in range(400) if i % 4}
 
 
 def test_stages_take_empty_tables(spark, folder):
