@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from callwise.llm.vectors import cosines, matrix, usable
 SAMPLE = 20_000
 #: Stored vectors per cell to aim for, and the most codewords per half.
 CELL_ROWS, MOST_CODEWORDS = 16, 1024
+#: Vectors of a length that no more rows than this have are all compared with each other, without an index.
+WHOLE_ROWS = 1024
 #: Share of partners whose cell the walk must reach.
 RECALL = 0.98
 #: Visits and stored vectors of a cell in one task; larger cells are split into tiles.
@@ -105,6 +108,18 @@ class MultiIndex:
         return out
 
 
+def fit_indexes(rows: DataFrame, least_cosine: float) -> dict[int, MultiIndex]:
+    """An index for each vector length that more than ``WHOLE_ROWS`` of ``rows`` have."""
+    common = rows.groupBy(F.size("embedding").alias("size")).count().where(F.col("count") > WHOLE_ROWS).collect()
+    indexes = {}
+    for size, count in common:
+        sample = (rows.where(F.size("embedding") == size).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
+                  .select("embedding").toArrow().column(0))
+        words = int(min(MOST_CODEWORDS, max(1, (count / CELL_ROWS) ** 0.5)))
+        indexes[size] = MultiIndex(matrix(sample), words, least_cosine)
+    return indexes
+
+
 def near_duplicates(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     """Links between vectors at ``least_cosine`` or more, and the groups that they form.
 
@@ -112,30 +127,25 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame
     (other vectors linked directly), component_id (the smallest vec_id that links reach, itself
     included) and kept (whether that is its own). A link below the cosine is never reported;
     of the others the index finds the share ``RECALL`` or more. Vectors that are null, zero or
-    hold null or non-finite components link with nothing, and neither do vectors of another
-    length than most. Rows that share a vec_id are not compared with each other.
+    hold null or non-finite components link with nothing; the others link with those of their
+    own length. Rows that share a vec_id are not compared with each other.
     """
-    spark = vectors.sparkSession
     rows = usable(vectors)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow().column(0)
-    lengths = np.bincount([len(v) for v in sample]) if len(sample) else np.zeros(1, int)
-    if lengths.sum() < 2:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    size = int(lengths.argmax())
-    rows = rows.where(F.size("embedding") == size)
-    words = int(min(MOST_CODEWORDS, max(1, (vectors.count() / CELL_ROWS) ** 0.5)))
-    index = spark.sparkContext.broadcast(MultiIndex(
-        matrix(pa.array([v.as_py() for v in sample if len(v) == size])), words, least_cosine))
+    indexes = vectors.sparkSession.sparkContext.broadcast(fit_indexes(rows, least_cosine))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = matrix(batch.column("embedding"))
-            unit = own / np.sqrt((own * own).sum(axis=1, keepdims=True))
-            visits = index.value.visits(unit)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(index.value.cells(unit), pa.int64()), pa.array(visits, pa.list_(pa.int64()))],
-                names=["vec_id", "embedding", "stored_in", "visits"])
+            sizes = pc.list_value_length(batch.column("embedding")).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes).tolist():
+                part, index = batch.filter(pa.array(sizes == size)), indexes.value.get(size)
+                cells, visits = np.zeros(part.num_rows, np.int64), [[0]] * part.num_rows
+                if index:
+                    own = matrix(part.column("embedding"))
+                    unit = own / np.sqrt((own * own).sum(axis=1, keepdims=True))
+                    cells, visits = index.cells(unit), index.visits(unit)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(cells, pa.int64()), pa.array(visits, pa.list_(pa.int64()))],
+                    names=["vec_id", "embedding", "stored_in", "visits"])
 
     def verify(group: pa.Table) -> pa.Table:
         ids, chunk = group["vec_id"].to_numpy(), group["chunk"].to_numpy()
@@ -165,7 +175,9 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame
     type_of = vectors.schema["embedding"].dataType.simpleString()
     placed = rows.mapInArrow(indexed, f"vec_id long, embedding {type_of}, stored_in long, visits array<long>")
     met = placed.select("vec_id", "embedding", "stored_in", F.explode(F.array_union("visits", F.array("stored_in"))).alias("cell"))
-    met = met.withColumn("home", F.col("cell") == F.col("stored_in")).drop("stored_in")
+    met = met.withColumns({  # each length has cells of its own
+        "home": F.col("cell") == F.col("stored_in"),
+        "cell": F.col("cell") + F.size("embedding").cast("long") * MOST_CODEWORDS**2}).drop("stored_in")
     tiled = in_tiles(stored(met, "visits"), "cell", "vec_id", CELL_LIMIT).withColumn("split", F.expr("tile.low != tile.high"))
     found = stored(tiled.groupBy("cell", "tile").applyInArrow(verify, "a long, b long, n long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
