@@ -61,14 +61,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     vec_id. Returns query_id, rank from 1, vec_id and score, the cosine in double precision;
     ties go to the smaller vec_id, and a query with fewer candidates gets them all. Vectors
     that are null, zero or hold null or non-finite components take no part, and vectors of
-    different lengths are not compared.
+    different lengths are not compared. Repeated rows, equal in both columns, count once.
 
     Of equal vectors only the first k + 1 ids can be in a result, so only those are compared,
     however many copies there are.
     """
     spark = vectors.sparkSession
     copies = Window.partitionBy("embedding").orderBy("vec_id")
-    distinct = (usable(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    distinct = (usable(vectors).distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
                 .drop("copy"))
     shares = max(spark.sparkContext.defaultParallelism, -(-vectors.count() // SHARE_ROWS))
     block = "size int, ids binary, vectors binary"
@@ -119,7 +119,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     sized = lambda rows: rows.withColumn("size", F.size("embedding")).mapInArrow(blocks, block)
     candidates = sized(distinct.repartition(shares, "vec_id")).withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)).cast("int"))
-    asked = sized(usable(queries)).select(
+    asked = sized(usable(queries).distinct()).select(
         "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
         F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
     found = candidates.join(asked, ["share", "size"]).select("ids", "vectors", "query_ids", "query_vectors").mapInArrow(
