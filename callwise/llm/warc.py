@@ -2,9 +2,10 @@
 
 For every response the builder writes a metadata record, and for textual ones a conversion
 record with the readable text. Both name the response in WARC-Refers-To and each other in
-WARC-Concurrent-To, and keep its address, date, HTTP headers and digests, so that a text can be
-traced to the bytes it came from. New record ids follow from the response's id, so a repeated
-run gives the same records.
+WARC-Concurrent-To, and keep its address, date, digests, other WARC headers and HTTP headers, so
+that a text can be traced to the bytes it came from. What would clash with a record's own headers
+is named source-... or http-...: fields of the metadata record, headers of the conversion record.
+New record ids follow from the response's id, so a repeated run gives the same records.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ RECORDS = T.StructType([
 ])
 #: Headers of a response that its derived records keep under their own names.
 KEPT = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Identified-Payload-Type")
-#: Digests of a response, which become fields of the metadata record.
-DIGESTS = ("WARC-Block-Digest", "WARC-Payload-Digest")
+#: Headers of a response that its derived records state in another way, as WARC-Refers-To and by being derived.
+RESTATED = ("WARC-Type", "WARC-Record-ID")
 
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|title|svg)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
@@ -84,14 +85,17 @@ def derive(headers: dict[str, str], block: bytes) -> Iterator[tuple[str, str, di
     is_page, is_text = "html" in content_type.lower(), content_type.lower().startswith("text/")
     page = _decoded(payload, content_type) if is_page or is_text else ""
 
+    origin = [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in http),
+              *((f"source-{n.lower()}", v) for n, v in headers.items() if v is not None and n not in KEPT + RESTATED)]
+    origin = [(n, " ".join(v.split())) for n, v in origin]
+
     def record(kind: str, media: str, data: bytes, other: str | None) -> tuple[str, str, dict[str, str], bytes]:
         own = {"WARC-Type": kind, "WARC-Record-ID": ids[kind], "WARC-Refers-To": source,
                **{n: headers[n] for n in KEPT if headers.get(n) is not None},
                "WARC-Block-Digest": sha1_digest(data), "Content-Type": media, "Content-Length": str(len(data))}
         return ids[kind], kind, own | ({"WARC-Concurrent-To": ids[other]} if other else {}), data
 
-    fields = [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in http),
-              *((f"source-{n.lower()}", headers[n]) for n in DIGESTS if headers.get(n) is not None)]
+    fields = list(origin)
     if is_page:
         title = TITLE.search(page)
         fields += [("title", html.unescape(title[1])) if title else ("title", ""),
@@ -101,7 +105,10 @@ def derive(headers: dict[str, str], block: bytes) -> Iterator[tuple[str, str, di
     yield record("metadata", "application/warc-fields", lines.encode(), "conversion" if textual else None)
     if textual:
         text = readable_text(page) if is_page else page
-        yield record("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace"), "metadata")
+        name, kind, own, data = record("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace"), "metadata")
+        for n, v in origin:  # a header that the response repeats is one here, its values in order
+            own[n] = f"{own[n]}, {v}" if n in own else v
+        yield name, kind, own, data
 
 
 def serialized(headers: dict[str, str], block: bytes) -> bytes:
