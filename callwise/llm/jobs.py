@@ -12,12 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callwise.llm import bpe_stream, id_blocks, nearest, packing, secret_scan, simhash, toxicity, url_filter, vector_duplicates
+from callwise.llm import (
+    alignment, bpe_stream, id_blocks, license_scan, nearest, packing, secret_scan, simhash, toxicity, url_filter, vector_duplicates,
+)
 from callwise.llm.stored import new_folder
 from callwise.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORD_VOCABULARY, WORD_END = 49_408, 2
 SEQUENCE_TOKENS = 1024
 NEAREST = 5
@@ -112,3 +115,28 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.scan_documents(docs, secret_scan.fit()).select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+#: The licence names whose places are counted on their own.
+COUNTED_NAMES = ["gnu general public license", "apache license", "cc by", "mit license"]
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names: places of the commonest names, all labels, and their certainty."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = F.col("licences.statements")
+    base = F.filter(found, lambda s: (s["kind"] == "name") & s["phrase"].isin(COUNTED_NAMES))
+    starts = F.transform(base, lambda s: s["word"])
+    labels = lambda statements: F.array_join(
+        F.array_sort(F.array_distinct(F.flatten(F.transform(statements, lambda s: s["labels"])))), ",")
+    return license_scan.scan_documents(docs).select(
+        "doc_id", "licences.n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(base).alias("base_labels"), labels(found).alias("labels"),
+        F.col("licences.certainty").alias("score"), "licences.freedom")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common the links are in the corpus."""
+    rows = alignment.align_documents(_read(spark, data_dir, "documents"), _tokenizer(BYTE_TOKENIZER), _tokenizer(PIECE_TOKENIZER),
+                                     with_groups=False)
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -140,26 +140,17 @@ class WordEncoder(WholeTextEncoder):
         return ids
 
 
-class PieceEncoder:
-    """Tokenizers that drop white space and case: texts are cut where no token crosses.
+class PieceStore:
+    """Ids of texts that are given as lists of pieces, each distinct piece encoded once and kept.
 
-    Those places are white space, and a full stop or comma that ends a word. ``encode_pieces``
-    gives the ids of each of a list of pieces; ``specials`` are strings with an id of their own.
+    ``encode_pieces`` gives the ids of each of a list of pieces.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list], specials: list[str], stored: int = STORED_PIECES):
+    def __init__(self, encode_pieces: Callable[[list[str]], list], stored: int = STORED_PIECES):
         self.encode_pieces = encode_pieces
-        # a mark may join a small letter but not its capital, and lowering may make up a special string
-        self.keeps_case = "|".join([r"[\x{300}-\x{36f}]", *map(re.escape, specials)])
         self.stored = stored
         self._clear()
 
-    @staticmethod
-    def fits(tokenizer) -> bool:
-        ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        return (not ids(" \n ") and ids("aB Cd\nab.") == ids("ab") + ids("cd") + ids("ab") + ids(".")
-                and ids("ab, cd") == ids("ab") + ids(",") + ids("cd"))
-
     def _clear(self) -> None:
         self.slots: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
@@ -179,12 +170,8 @@ class PieceEncoder:
         self.used = end
         return np.arange(first, first + len(pieces))
 
-    def encode(self, texts: pa.Array) -> EncodedBatch:
-        texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
-        lowered = pc.ascii_lower(texts)
-        if not pc.any(pc.match_substring_regex(lowered, self.keeps_case)).as_py():
-            texts = lowered
-        pieces = pc.split_pattern(pc.replace_substring_regex(texts, r"([A-Za-z])([.,])( |$)", r"\1 \2\3"), " ")
+    def encode_split(self, pieces: pa.ListArray) -> EncodedBatch:
+        """Ids of every text, given as the list of its pieces."""
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.starts) + len(distinct) > self.stored or self.used > 16 * self.stored:
@@ -204,6 +191,32 @@ class PieceEncoder:
         return EncodedBatch(self.ids[take], ends[np.concatenate([[0], np.cumsum(counts)])])
 
 
+class PieceEncoder(PieceStore):
+    """Tokenizers that drop white space and case: texts are cut where no token crosses.
+
+    Those places are white space, and a full stop or comma that ends a word. ``specials`` are
+    strings with an id of their own.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[str]], list], specials: list[str], stored: int = STORED_PIECES):
+        super().__init__(encode_pieces, stored)
+        # a mark may join a small letter but not its capital, and lowering may make up a special string
+        self.keeps_case = "|".join([r"[\x{300}-\x{36f}]", *map(re.escape, specials)])
+
+    @staticmethod
+    def fits(tokenizer) -> bool:
+        ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        return (not ids(" \n ") and ids("aB Cd\nab.") == ids("ab") + ids("cd") + ids("ab") + ids(".")
+                and ids("ab, cd") == ids("ab") + ids(",") + ids("cd"))
+
+    def encode(self, texts: pa.Array) -> EncodedBatch:
+        texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
+        lowered = pc.ascii_lower(texts)
+        if not pc.any(pc.match_substring_regex(lowered, self.keeps_case)).as_py():
+            texts = lowered
+        return self.encode_split(pc.split_pattern(pc.replace_substring_regex(texts, r"([A-Za-z])([.,])( |$)", r"\1 \2\3"), " "))
+
+
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> WholeTextEncoder | PieceEncoder:
     """The fitting encoder for a tokenizer file, kept per worker process between tasks."""
