@@ -52,8 +52,8 @@ def _block(position: str) -> Column:
     return F.floor(F.col(position) / F.lit(HISTORY_BLOCK))
 
 
-def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every version of every account with its validity interval.
+def account_versions(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every account with its validity interval and the account's image then.
 
     Version 0 is the account-book row (op 'base', no valid_from); each
     distinct feed row follows in (updated_at, update_id) order. valid_to is
@@ -71,10 +71,9 @@ def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     """
     base = accounts.select("account_id", F.lit(0).alias("_src"), F.lit("base").alias("op"),
                            F.lit(None).cast("timestamp").alias("valid_from"),
-                           F.lit(None).cast("bigint").alias("update_id"), "status", "current_balance")
+                           F.lit(None).cast("bigint").alias("update_id"), *IMAGE)
     feed = distinct_feed(updates).select("account_id", F.lit(1).alias("_src"), "op",
-                                         F.col("updated_at").alias("valid_from"), "update_id", "status",
-                                         "current_balance")
+                                         F.col("updated_at").alias("valid_from"), "update_id", *IMAGE)
     order = [F.col(c).asc() for c in ("account_id", "_src", "valid_from", "update_id")]
     versions = ordered_ids(base.unionByName(feed), order, "_seq")
     bounds = versions.groupBy("account_id").agg(F.min("_seq").alias("_first"), F.max("_seq").alias("_last"))
@@ -85,5 +84,10 @@ def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.select(
         "account_id", (F.col("_seq") - F.col("_first")).cast("int").alias("version"), "op", "valid_from",
         F.when(F.col("_next_account") == F.col("account_id"), F.col("_next_from")).alias("valid_to"),
-        "status", "current_balance",
-        ((F.col("_seq") == F.col("_last")) & (F.col("op") != "delete")).alias("is_current"))
+        *IMAGE, ((F.col("_seq") == F.col("_last")) & (F.col("op") != "delete")).alias("is_current"))
+
+
+def account_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every account: when it held, its status and its balance."""
+    return account_versions(accounts, updates).select(
+        "account_id", "version", "op", "valid_from", "valid_to", "status", "current_balance", "is_current")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callwise.operators import accounts_feed as feed
+from callwise.operators.holdings_history import holdings_history as held_over_time
 from callwise.plans.chain import Chain
 from callwise.sources.storage import TableStore
 from callwise.sources.tables import read_input
@@ -38,3 +39,9 @@ def features_on_current_accounts(spark: SparkSession, data_dir: str) -> DataFram
     accounts, updates = _inputs(spark, data_dir)
     merged = Chain(chain.bank.with_accounts(feed.open_book(feed.merge_changes(accounts, updates))))
     return merged.features
+
+
+def holdings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every customer's holdings over time, from all versions of all accounts."""
+    accounts, updates = _inputs(spark, data_dir)
+    return TableStore.for_dataset(spark, data_dir).write("holdings_history", held_over_time(feed.account_versions(accounts, updates)))
