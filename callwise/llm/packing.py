@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from callwise.llm.tokens import encoder, row_slices
 
-#: Text bytes per group: a bound on a task's memory, and far more than padding needs.
-GROUP_BYTES = 16 << 20
+#: Text bytes per group: a bound on a task's memory, and far more than padding needs. Each document adds some of its own.
+GROUP_BYTES, DOCUMENT_BYTES = 16 << 20, 100
 #: A sequence whose free part is over this share is repacked by cutting.
 LOOSE_SHARE = 1 / 64
 
@@ -87,7 +87,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     """
     id_field = T.StructField("doc_id", docs.schema["doc_id"].dataType)
     pieces_schema = T.StructType([id_field, T.StructField("start", T.LongType()),
-                                  T.StructField("doc_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
+                                  T.StructField("doc_tokens", T.LongType()), T.StructField("ids", T.BinaryType()),
+                                  T.StructField("part", T.LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path).encode
@@ -103,7 +104,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
                     ids.append(own[start : start + capacity].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
-                 pa.array(totals, pa.int64()), pa.array(ids, pa.binary())], names=pieces_schema.names)
+                 pa.array(totals, pa.int64()), pa.array(ids, pa.binary()), batch.column("part").take(pa.array(rows, pa.int64()))],
+                names=pieces_schema.names)
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "start"], kind="stable", ignore_index=True)
@@ -120,11 +122,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
         return out.assign(ids=ids) if with_ids else out
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)).first()[0] or 0
     groups = max(1, -(-size // group_bytes))
+    # A row's place in the table takes part, so that repeated rows and null ids spread over the groups too.
+    dealt = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(groups)))
     longs = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = T.StructType([id_field, *(T.StructField(n, T.LongType()) for n in longs),
                            *([T.StructField("ids", T.BinaryType())] if with_ids else [])])
-    return (texts.mapInArrow(cut, pieces_schema)
-            .withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(groups)))
-            .groupBy("part").applyInPandas(pack, schema))
+    return dealt.mapInArrow(cut, pieces_schema).groupBy("part").applyInPandas(pack, schema)
