@@ -14,7 +14,6 @@ from __future__ import annotations
 import codecs
 import functools
 import json
-import unicodedata
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -22,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from callwise.llm.tokens import LONGEST_STORED, PieceEncoder, byte_alphabet, row_slices
 
@@ -65,6 +65,8 @@ class BpeRules:
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self.word = regex.compile(split["pattern"]["Regex"])
+        library = Tokenizer.from_file(path)
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         end = model["end_of_word_suffix"] or ""
         characters = {b: c for c, b in byte_alphabet().items()}
         self.inner = [self.vocabulary[characters[b]] for b in range(256)]
@@ -75,6 +77,17 @@ class BpeRules:
         self.length = {i: len(t.removesuffix(end) if end else t) for t, i in self.vocabulary.items()}
         self.lookahead = sufficient_lookahead(self.merges, self.length)
 
+    def words(self, text: str) -> Iterator[str]:
+        """The words of a text without special tokens, in lower case.
+
+        Beyond ASCII, what is a letter and what its small form is differ between versions of
+        Unicode, so there the file's own steps decide.
+        """
+        if text.isascii():
+            return (m[0] for m in self.word.finditer(text.lower()))
+        text = self.normalizer.normalize_str(text)
+        return (text[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(text))
+
     def merge(self, ids: list[int]) -> list[int]:
         """Applies the merges to ``ids``, the earliest in the list first, from left to right."""
         rank = self.rank.get
@@ -152,9 +165,8 @@ class TextTransducer:
             if part in rules.specials:
                 yield rules.specials[part]
                 continue
-            lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()  # sigma without its final form
-            for word in rules.word.finditer(lowered):
-                yield from self.encode_word(word[0])
+            for word in rules.words(part):
+                yield from self.encode_word(word)
 
 
 class TokenDecoder:
