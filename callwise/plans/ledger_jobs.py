@@ -52,16 +52,15 @@ def ingest_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean ledger (each valid txn_id once) and its quarantine of
     invalid rows with the first failing test; return the clean ledger.
 
-    One pass: the ledger version is partitioned by ``outcome``, so the clean
-    ledger is its ``outcome=valid`` folder and the quarantine is every other
+    One pass: the ledger version is partitioned by ``outcome``, so reading the
+    clean ledger opens only its ``outcome=valid`` folder, and the quarantine is every other
     folder, whose name carries the reason (null_customer, null_amount,
     unknown_category). Both become visible together.
     """
     tagged = quality.tag_ledger(read_input(spark, data_dir, "txns"))
     store = TableStore.for_dataset(spark, data_dir)
-    store.write("txns_ingested", tagged, split_by="outcome")
-    version = store.current_version("txns_ingested")
-    return spark.read.schema(TXNS_SCHEMA).parquet(f"{version}/outcome={quality.VALID}")
+    written = store.write("txns_ingested", tagged, split_by="outcome")
+    return written.where(F.col("outcome") == quality.VALID).select(*TXNS_SCHEMA.names)
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
