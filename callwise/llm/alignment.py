@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 from callwise.llm.stored import stored
 from callwise.llm.tokens import LONG_RUN, ByteLevelEncoder, EncodedBatch, PieceStore, byte_alphabet
 
-#: Bytes of text aligned at a time, at about 50 bytes of memory each. A longer text is a chunk of its own.
-CHUNK_BYTES = 6_000_000
+#: Bytes of text aligned at a time, at about 100 bytes of memory each. A longer text is a chunk of its own.
+CHUNK_BYTES = 2_000_000
 #: Texts in which some space does not start a word. In all others each word can be encoded on its own.
 ODD_SPACES = r"^ | $| [\pZ\pC\pM]|\x{2581}"
 SPACE_MARK = "▁"
+#: Distinct words kept for each of the two tokenizers in a worker process.
+STORED_WORDS = 400_000
 
 RESULT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string"
 
@@ -71,7 +73,7 @@ class ByteLevelWords(SpacedEncoder):
         self.token_bytes = pa.array([entries.get(i, b"") for i in range(max(entries) + 1)], pa.large_binary())
         super().__init__(lambda pieces: [
             tokenizer.encode(f" {p}", add_special_tokens=False).ids if re.search(LONG_RUN, p) else fast.encode_ordinary(f" {p}")
-            for p in pieces])
+            for p in pieces], STORED_WORDS)
 
 
 class SentencePieceWords(SpacedEncoder):
@@ -87,7 +89,7 @@ class SentencePieceWords(SpacedEncoder):
         self.token_bytes = pa.array(
             [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in enumerate(pieces)],
             pa.large_binary())
-        super().__init__(lambda texts: model.encode(texts, num_threads=1))
+        super().__init__(lambda texts: model.encode(texts, num_threads=1), STORED_WORDS)
 
 
 @functools.lru_cache(maxsize=2)
