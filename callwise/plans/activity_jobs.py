@@ -1,13 +1,17 @@
-"""Jobs on how customers' activity changes over time."""
+"""Jobs on how customers, and their features as a whole, change over time."""
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callwise.functions import utc_midnight_micros
 from callwise.operators import activity as act
+from callwise.operators import drift as moved
 from callwise.operators.backtest import month_end_before
 from callwise.operators.synth import HISTORY_DAYS
 from callwise.plans.chain import Chain
@@ -46,3 +50,24 @@ def activity_change(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain.load(spark, data_dir)
     as_of = chain.config.windows.as_of
     return act.activity_change(chain.bank.customers, chain.bank.txns, as_of - dt.timedelta(HISTORY_DAYS - 1), as_of)
+
+
+def _chain_as_of(chain: Chain, as_of: dt.date) -> Chain:
+    """The chain as a run on ``as_of`` would have seen it: customers joined and ledger rows posted by then."""
+    bank = chain.bank
+    posted = F.unix_micros("posted_at") < F.lit(utc_midnight_micros(as_of + dt.timedelta(1)))
+    config = replace(bank.config, windows=bank.config.windows.with_as_of(as_of))
+    return Chain(bank.with_customers(bank.customers.where(F.col("joined_date") <= F.lit(as_of)))
+                 .with_txns(bank.txns.where(posted)).with_config(config))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution has moved since the run a quarter earlier.
+
+    Stores a summary of each run under its date, from which any two runs can be compared.
+    """
+    chain, store = Chain.load(spark, data_dir), TableStore.for_dataset(spark, data_dir)
+    as_of = chain.config.windows.as_of
+    runs = [store.write(f"feature_summary_{date:%Y%m%d}", moved.summary(_chain_as_of(chain, date).features))
+            for date in (month_end_before(as_of, 3), as_of)]
+    return moved.drift(*runs)

@@ -10,7 +10,9 @@ whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwise.operators import features as feat
@@ -58,46 +60,38 @@ def outreach_run(spark: SparkSession, data_dir: str) -> DataFrame:
 class FeatureRefresher:
     """Keeps the features table current as ledger rows arrive or the as-of date moves.
 
-    Customers are dealt into ``buckets`` by a hash of their id. Three datasets are kept, each split
-    into folders so that a refresh reads and writes only what its rows touch:
+    Three datasets are kept, and a refresh only adds to them:
 
     * the ids of ledger rows already counted, by booking month. A replay is an exact copy,
       so only the months of the arriving rows can hold its id;
-    * per customer and booking day, sums that hold for any as-of date, by bucket;
-    * the features, by bucket. The table is each bucket as last written.
+    * per customer and booking day, sums that hold for any as-of date;
+    * the features. A refresh writes those of the customers that its rows touch, or of
+      everyone if the as-of date has moved. The table is each customer's row as last written.
 
-    A refresh adds ids and days, and rewrites the features of the buckets with new rows, or of all
-    buckets if the as-of date has moved. The table then equals a full rebuild over every row
-    seen so far, and a repeated refresh changes nothing. Each refresh adds folders
-    to read; a new ``build`` brings them together again.
+    The table then equals a full rebuild over every row seen so far, and a repeated refresh changes
+    nothing. Each refresh adds files to read; a new ``build`` brings them together again.
     """
 
     BASE_IDS, NEW_IDS, DAYS = "counted_ids_base", "counted_ids_new", "customer_days"
     ALL_FEATURES, SOME_FEATURES, AS_OF = "features_of_all", "features_of_touched", "as_of"
 
-    def __init__(self, chain: Chain, store: TableStore, buckets: int = 32):
-        self.chain, self.store, self.buckets = chain, store, buckets
-        self.group = f"features_refresh_{buckets}"
+    def __init__(self, chain: Chain, store: TableStore):
+        self.chain, self.store = chain, store
+        self.group = "features_refresh"
         self.w = chain.config.windows
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int")
-
     def _ledger(self, txns: DataFrame) -> DataFrame:
         """Distinct rows with a customer; ``month`` numbers the booking month, 0 without one."""
         rows = feat.distinct_ledger(txns.select("txn_id", "customer_id", "txn_date", "category", "amount", "channel"))
         return rows.withColumn("month", F.coalesce(F.year("txn_date") * 12 + F.month("txn_date"), F.lit(0)))
 
-    def _days(self, ledger: DataFrame) -> DataFrame:
-        return gathered(feat.customer_days(ledger, self.w).withColumn("bucket", self._bucket()), "bucket")
-
-    def _features(self, days: DataFrame, buckets: list[int] | None = None) -> DataFrame:
-        """Features of the customers in ``buckets`` (None: all) from all their days."""
-        customers, accounts = self.chain.bank.customers, self.chain.bank.accounts
-        if buckets is not None:
-            customers, accounts = (t.where(self._bucket().isin(buckets)) for t in (customers, accounts))
-        rows = feat.assemble_features(customers, feat.holdings(accounts), feat.activity_of_days(days, self.w), self.w)
-        return gathered(rows.withColumn("bucket", self._bucket()), "bucket")
+    def _features(self, days: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+        """Features of the customers in ``touched`` (None: all) from all their days."""
+        inputs = [self.chain.bank.customers, self.chain.bank.accounts, days]
+        if touched is not None:
+            inputs = [t.join(touched, "customer_id", "left_semi") for t in inputs]
+        customers, accounts, days = inputs
+        return feat.assemble_features(customers, feat.holdings(accounts), feat.activity_of_days(days, self.w), self.w)
 
     def _as_of(self) -> DataFrame:
         return self.store.spark.range(1).select(F.lit(self.w.as_of).alias("as_of"))
@@ -111,37 +105,38 @@ class FeatureRefresher:
                 return versions
         raise FileNotFoundError(f"{self.group} has no committed build under {self.store.root}")
 
-    def _stored(self, datasets: list[str], split_by: str, values: list[int] | None, like: DataFrame) -> DataFrame:
-        """Rows of ``datasets`` in the folders of ``values`` (None: all), with the columns of
-        ``like`` but for ``split_by``."""
-        paths = [path for dataset in datasets for value, path in self.store.folders(dataset, split_by).items()
-                 if values is None or int(value) in values]
-        schema = like.drop(split_by).schema
-        spark = self.store.spark
+    def _counted_ids(self, versions: list[str], months: list[int], like: DataFrame) -> DataFrame:
+        """Ids of the rows counted so far that were booked in ``months``."""
+        datasets = [f"{v}/{self.NEW_IDS}" for v in versions[:-1]] + [f"{versions[-1]}/{self.BASE_IDS}"]
+        paths = [path for dataset in datasets for month, path in self.store.folders(dataset, "month").items() if int(month) in months]
+        schema, spark = like.drop("month").schema, self.store.spark
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
     def current(self) -> DataFrame:
-        """The features table: each bucket as last written."""
-        datasets = []
-        for version in self._versions():
+        """The features table: each customer's row as last written."""
+        written = []
+        for age, version in enumerate(self._versions()):
             whole = self.store.has_part(version, self.ALL_FEATURES)
-            datasets.append(f"{version}/{self.ALL_FEATURES if whole else self.SOME_FEATURES}")
+            rows = self.store.spark.read.schema(self.chain.features.schema).parquet(
+                f"{version}/{self.ALL_FEATURES if whole else self.SOME_FEATURES}")
+            written.append(rows.withColumn("_age", F.lit(-age)))
             if whole:
                 break
-        paths = self.store.newest_folders(datasets, "bucket").values()
-        schema = self.chain.features.schema
-        spark = self.store.spark
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+        columns = self.chain.features.columns
+        if len(written) == 1:
+            return written[0].select(*columns)
+        newest = F.max_by(F.struct(*columns), "_age").alias("row")
+        return reduce(DataFrame.unionByName, written).groupBy("customer_id").agg(newest).select("row.*")
 
     def build(self, txns: DataFrame) -> DataFrame:
         """Full build from ``txns``; replaces the table and all that is kept for it."""
         ledger = self._ledger(txns)
         self.store.write_group(self.group, {
-            self.DAYS: self._days(ledger),
+            self.DAYS: feat.customer_days(ledger, self.w),
             self.ALL_FEATURES: lambda done: self._features(done[self.DAYS]),
             self.AS_OF: self._as_of(),
             self.BASE_IDS: gathered(ledger.select("txn_id", "month"), "month")},
-            split_by={self.DAYS: "bucket", self.ALL_FEATURES: "bucket", self.BASE_IDS: "month"})
+            split_by={self.BASE_IDS: "month"})
         return self.current()
 
     def refresh(self, txns: DataFrame) -> DataFrame:
@@ -150,28 +145,25 @@ class FeatureRefresher:
         All parts are committed as one version, so a refresh stopped part-way leaves the previous
         version in place and running it again counts nothing twice.
         """
-        versions = self._versions()
-        moved = self.store.spark.read.parquet(f"{versions[0]}/{self.AS_OF}").first()["as_of"] != self.w.as_of
+        versions, read = self._versions(), self.store.spark.read
+        moved = read.parquet(f"{versions[0]}/{self.AS_OF}").first()["as_of"] != self.w.as_of
         arrived = self._ledger(txns)
         ids = arrived.select("txn_id", "month")
         booked = [r["month"] for r in ids.select("month").distinct().collect()]  # no more than calendar months
-        id_sets = [f"{v}/{self.NEW_IDS}" for v in versions[:-1]] + [f"{versions[-1]}/{self.BASE_IDS}"]
         # The arriving ids are the small side of both joins.
-        counted = self._stored(id_sets, "month", booked, ids).join(ids, "txn_id", "left_semi").select("txn_id")
+        counted = self._counted_ids(versions, booked, ids).join(ids, "txn_id", "left_semi").select("txn_id")
 
         def features(done: dict[str, DataFrame]) -> DataFrame:
             new = done[self.DAYS]
-            touched = None if moved else [r["bucket"] for r in new.select("bucket").distinct().collect()]
-            earlier = self._stored([f"{v}/{self.DAYS}" for v in versions], "bucket", touched, new)
-            return self._features(earlier.unionByName(new.drop("bucket")), touched)
+            earlier = read.schema(new.schema).parquet(*[f"{v}/{self.DAYS}" for v in versions])
+            return self._features(earlier.unionByName(new), None if moved else new.select("customer_id").distinct())
 
-        table = self.ALL_FEATURES if moved else self.SOME_FEATURES
         self.store.write_group(self.group, {
             self.NEW_IDS: gathered(ids.join(counted, "txn_id", "left_anti"), "month"),
-            self.DAYS: lambda done: self._days(arrived.join(done[self.NEW_IDS], "txn_id", "left_semi")),
-            table: features,
+            self.DAYS: lambda done: feat.customer_days(arrived.join(done[self.NEW_IDS], "txn_id", "left_semi"), self.w),
+            self.ALL_FEATURES if moved else self.SOME_FEATURES: features,
             self.AS_OF: self._as_of()},
-            split_by={self.NEW_IDS: "month", self.DAYS: "bucket", table: "bucket"})
+            split_by={self.NEW_IDS: "month"})
         return self.current()
 
 

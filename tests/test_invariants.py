@@ -195,7 +195,7 @@ def test_refresh_moves_the_as_of_date(spark):
     assert _rows(pipeline.FeatureRefresher(before, store).refresh(txns.limit(0))) == _rows(before.features)
 
 
-def test_refresh_rewrites_only_touched_buckets(spark):
+def test_refresh_writes_only_touched_customers(spark):
     chain = Chain.load(spark, data_dir("sf0.01"))
     txns = chain.bank.txns.where("customer_id IS NOT NULL")
     store = TableStore(spark, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"))
@@ -204,7 +204,7 @@ def test_refresh_rewrites_only_touched_buckets(spark):
     refresher.build(txns.where(F.col("customer_id") != one))
     assert _rows(refresher.refresh(txns.where(F.col("customer_id") == one))) == _rows(chain.features)
     newest = store.committed_versions(refresher.group, marker=GROUP_MARKER)[0]
-    assert len(store.folders(f"{newest}/{refresher.SOME_FEATURES}", "bucket")) == 1
+    assert [r.customer_id for r in spark.read.parquet(f"{newest}/{refresher.SOME_FEATURES}").collect()] == [one]
 
 
 def test_rerun_of_one_date_replaces_that_date_of_the_segment_history(spark):
