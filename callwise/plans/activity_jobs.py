@@ -13,6 +13,8 @@ from callwise.functions import utc_midnight_micros
 from callwise.operators import activity as act
 from callwise.operators import drift as moved
 from callwise.operators.backtest import month_end_before
+from callwise.operators.features import holdings
+from callwise.operators.survival import active_spans, survival_curve
 from callwise.operators.synth import HISTORY_DAYS
 from callwise.plans.chain import Chain
 from callwise.sources.storage import TableStore
@@ -71,3 +73,17 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = [store.write(f"feature_summary_{date:%Y%m%d}", moved.summary(_chain_as_of(chain, date).features))
             for date in (month_end_before(as_of, 3), as_of)]
     return moved.drift(*runs)
+
+
+def time_until_quiet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers stay active before they go quiet, by the number of products they hold.
+
+    The share still active after each number of days tells when to call, and whether further
+    products keep customers.
+    """
+    chain = Chain.load(spark, data_dir)
+    config = chain.config
+    spans = active_spans(chain.bank.txns, config.windows.as_of, config.thresholds.dormant_days)
+    traits = chain.bank.customers.select("customer_id").join(
+        holdings(chain.bank.accounts).select("customer_id", "product_count"), "customer_id", "left")
+    return survival_curve(spans.join(traits, "customer_id").withColumn("product_count", F.coalesce("product_count", F.lit(0))), "product_count")
