@@ -11,6 +11,7 @@ New record ids follow from the response's id, so a repeated run gives the same r
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import html
 import re
@@ -40,6 +41,10 @@ LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""",
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|main|aside|blockquote|pre|hr|dd|dt|dl|form|figure)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 SPACES = re.compile(r"[^\S\n]+")
+CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?")
+CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1a]")
+CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
+PAGE_CHARSET = re.compile(rb"<meta\b[^>]*?charset=[\"']?\s*([\w.:-]+)", re.I)
 LINES = re.compile(r" ?\n[ \n]*")
 
 
@@ -48,18 +53,57 @@ def sha1_digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def split_http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
-    """Status line, headers in order, and payload without content encoding, of an HTTP response."""
+def _unchunked(data: bytes) -> bytes:
+    """A body sent in chunks, put together. Archives that did so already keep the header, so other bodies stay."""
+    parts, at = [], 0
+    while (end := data.find(b"\r\n", at)) >= 0 and (size := CHUNK_SIZE.fullmatch(data, at, end)):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(data[end + 2 : end + 2 + length])
+        at = end + length + 4
+    return b"".join(parts) or data
+
+
+def _inflated(data: bytes) -> bytes | None:
+    """Data compressed by gzip or deflate, in one part or several; None if it is something else."""
+    for window in (47, -15):  # with a header, and without one
+        parts, rest = [], data
+        try:
+            while rest:
+                part = zlib.decompressobj(window)
+                parts.append(part.decompress(rest))
+                rest = part.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return None if data else data
+
+
+def _is_text(data: bytes) -> bool:
+    return not CONTROL.search(data)
+
+
+def split_http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes, str]:
+    """Status line, headers in order, and payload of an HTTP response, with its encodings undone.
+
+    The last value names the encoding that could not be undone; it is empty if all were, or if the payload
+    is plain text, since some servers name an encoding that they did not apply.
+    """
     head, _, payload = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     headers = [(n.strip(), v.strip()) for n, colon, v in (line.partition(":") for line in lines) if colon]
-    coding = next((v.lower() for n, v in headers if n.lower() == "content-encoding"), "")
-    if coding in ("gzip", "deflate"):
-        try:
-            payload = zlib.decompressobj(47).decompress(payload)
-        except zlib.error:
-            pass  # some servers name an encoding that they did not apply
-    return status, headers, payload
+    codings = lambda name: [c.strip().lower() for n, v in headers if n.lower() == name for c in v.split(",") if c.strip()]
+    for coding in reversed(codings("content-encoding") + codings("transfer-encoding")):
+        if coding == "chunked":
+            payload = _unchunked(payload)
+        elif coding != "identity":
+            plain = _inflated(payload) if coding in ("gzip", "x-gzip", "deflate") else None
+            if plain is None and not _is_text(payload):
+                return status, headers, payload, coding
+            payload = payload if plain is None else plain
+    return status, headers, payload, ""
 
 
 def readable_text(page: str) -> str:
@@ -69,20 +113,29 @@ def readable_text(page: str) -> str:
 
 
 def _decoded(payload: bytes, content_type: str) -> str:
-    named = re.search(r"charset=[\"']?([\w.:-]+)", content_type, re.I)
-    try:
-        return payload.decode(named[1] if named else "utf-8", "replace")
-    except (LookupError, UnicodeError):
-        return payload.decode("utf-8", "replace")
+    """The payload as text, by its byte order mark, the charset in its header or the one that the page names."""
+    for mark, charset in ((codecs.BOM_UTF8, "utf-8-sig"), (codecs.BOM_UTF16_LE, "utf-16"), (codecs.BOM_UTF16_BE, "utf-16")):
+        if payload.startswith(mark):
+            return payload.decode(charset, "replace")
+    named = CHARSET.search(content_type)
+    own = PAGE_CHARSET.search(payload)
+    for charset in (named and named[1], own and own[1].decode("ascii")):
+        try:
+            if charset:
+                return payload.decode(charset, "replace")
+        except (LookupError, UnicodeError):
+            pass  # not a charset that exists
+    return payload.decode("utf-8", "replace")
 
 
 def derive(headers: dict[str, str], block: bytes) -> Iterator[tuple[str, str, dict[str, str], bytes]]:
     """Yields (record id, type, headers, block) of the records derived from one response."""
-    source = headers.get("WARC-Record-ID", "")
-    ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
-    status, http, payload = split_http(block)
+    source = headers.get("WARC-Record-ID") or ""
+    named = source or f"{headers.get('WARC-Target-URI')} {headers.get('WARC-Date')} {sha1_digest(block)}"
+    ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{named} {kind}')}>" for kind in ("metadata", "conversion")}
+    status, http, payload, unknown = split_http(block)
     content_type = next((v for n, v in http if n.lower() == "content-type"), "")
-    is_page, is_text = "html" in content_type.lower(), content_type.lower().startswith("text/")
+    is_page, is_text = (not unknown and found for found in ("html" in content_type.lower(), content_type.lower().startswith("text/")))
     page = _decoded(payload, content_type) if is_page or is_text else ""
 
     origin = [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in http),
@@ -95,7 +148,7 @@ def derive(headers: dict[str, str], block: bytes) -> Iterator[tuple[str, str, di
                "WARC-Block-Digest": sha1_digest(data), "Content-Type": media, "Content-Length": str(len(data))}
         return ids[kind], kind, own | ({"WARC-Concurrent-To": ids[other]} if other else {}), data
 
-    fields = list(origin)
+    fields = origin + [("undecoded", unknown)] * bool(unknown)
     if is_page:
         title = TITLE.search(page)
         fields += [("title", html.unescape(title[1])) if title else ("title", ""),
@@ -123,7 +176,7 @@ def derived_records(records: DataFrame) -> DataFrame:
     ``records`` has headers, a map with each record's WARC headers, and block, its bytes.
     Returns record_id, warc_type, refers_to, target_uri, headers and block. Records of other
     types give nothing. A response without block or HTTP headers gives a metadata record with
-    what is known. Repeated responses give repeated records; other columns are left out.
+    what is known, and so does one in an encoding that is not known here, named there as undecoded. Repeated responses give repeated records; other columns are left out.
     """
     def derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, 500):
