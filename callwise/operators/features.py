@@ -8,9 +8,8 @@ share of the ledger sends one partial row per map task, not its rows).
 Holdings come from a second, much smaller aggregation over accounts, and both
 are left-joined to the customer master on ``customer_id``.
 
-Counts and inflows are taken in two adjacent windows
-(recent: age < 90 days; prior: 90 <= age < 180) so their ratio tells whether a
-relationship is accelerating or cooling.
+Each count and inflow exists for the last 90 days (recent) and for the 90 days
+before them (prior); dividing one by the other gives the customer's trend.
 """
 
 from __future__ import annotations

@@ -91,27 +91,27 @@ def contactable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reason_idle_cash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High checking balance, no savings product, recent activity."""
+    """Customers to offer a savings account."""
     return Chain.load(spark, data_dir).reason("IDLE_CASH")
 
 
 def reason_attrition_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cooling relationships with meaningful deposits."""
+    """Customers who may be leaving and hold enough to matter."""
     return Chain.load(spark, data_dir).reason("ATTRITION_RISK")
 
 
 def reason_reactivate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dormant customers still holding a balance."""
+    """Customers to win back: gone quiet, money still here."""
     return Chain.load(spark, data_dir).reason("REACTIVATE")
 
 
 def reason_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growing single-product relationships."""
+    """Customers ready for a second product."""
     return Chain.load(spark, data_dir).reason("CROSS_SELL")
 
 
 def reason_salary_lost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurring salary credits that stopped this quarter."""
+    """Customers whose employer may now pay into another bank."""
     return Chain.load(spark, data_dir).reason("SALARY_LOST")
 
 

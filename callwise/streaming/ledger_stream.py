@@ -50,7 +50,8 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
     # Keyed state (every txn_id seen, every customer-day) grows with the
     # ledger and can outgrow memory; RocksDB keeps it on local disk, and
     # changelog checkpointing uploads only each batch's changes rather than
-    # the whole state. Settings a deployment already made are kept.
+    # the whole state. It replaces Spark's default store only; any other
+    # store, and changelog settings already made, are kept.
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
         spark.conf.set(key, STATE_PROVIDER)
