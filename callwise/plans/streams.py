@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callwise.config import Windows
+from callwise.operators import salary_alerts
 from callwise.operators.features import activity_of_days
 from callwise.sources.schemas import TXNS_SCHEMA
 from callwise.sources.storage import BatchFolders, TableStore
@@ -57,3 +58,23 @@ def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                      store.path("_checkpoints/customer_days"))
     return store.write("customer_activity", activity_of_days(store.read("customer_days"), w)).select(
         "customer_id", "txn_recent", "txn_prior", "salary_credits_recent", "salary_credits_prior", "last_txn_date")
+
+
+def publish_salary_alerts(store: TableStore, w: Windows) -> DataFrame:
+    """Write the alerts due by ``w.as_of``, and beside them which were raised or withdrawn since the last ones written."""
+    earlier = store.read("salary_alerts") if store.exists("salary_alerts") else None
+    alerts = store.write("salary_alerts", salary_alerts.salary_lost_alerts(store.read("salary_days"), w))
+    store.write("salary_alert_changes", salary_alerts.alert_changes(alerts.limit(0) if earlier is None else earlier, alerts))
+    return alerts
+
+
+def salary_lost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert on the day on which a customer's recurring salary counts as lost.
+
+    Run daily or more often: alerts fall due by date, also when the ledger brings nothing new, and a late
+    salary row withdraws the alert that it disproves. The table ``salary_alert_changes`` tells what to send out.
+    """
+    store = _store(spark, data_dir)
+    w = Windows().with_as_of(read_run_params(spark, data_dir))
+    ls.salary_days(ls.read_ledger_stream(spark, ledger_source(data_dir)), w, store, "salary_days", store.path("_checkpoints/salary_days"))
+    return publish_salary_alerts(store, w)

@@ -5,7 +5,8 @@ value of every key the batch changed. Rewriting the whole table for each
 batch would cost the table's size per batch. Instead each batch goes to its
 own folder of an update log (a replayed batch adds an attempt with the same
 rows beside it), and the table's current state is the newest value of each key
-across the last folded version and the log batches after it. ``fold`` writes
+across the last folded version and the log batches after it, or all its values
+merged, for streams that keep no state and log each batch's own share. ``fold`` writes
 that state as a new table version, once per run rather than once per batch.
 
 Only log attempts holding Spark's ``_SUCCESS`` marker are read, so a batch
@@ -14,7 +15,9 @@ whose write was cut off is invisible until its replay completes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callwise.sources.storage import BatchFolders, TableStore
@@ -23,12 +26,18 @@ BATCH = "batch"  # the batch column BatchFolders adds
 
 
 class KeyedUpdates:
-    """Table ``table`` of ``store`` with one row per ``keys``, fed by a stream."""
+    """Table ``table`` of ``store`` with one row per ``keys``, fed by a stream.
+
+    ``merge`` names the aggregate that joins a column's logged values, such as the smallest. It must
+    give the same when a value comes twice, since a cut-off fold merges batches again. Without
+    ``merge`` the newest value of a key replaces the earlier ones.
+    """
 
-    def __init__(self, store: TableStore, table: str, keys: list[str]):
+    def __init__(self, store: TableStore, table: str, keys: list[str], merge: dict[str, Callable[[str], Column]] | None = None):
         self.store = store
         self.table = table
         self.keys = keys
+        self.merge = merge
         self.log = BatchFolders(store.spark, store.path(f"{table}_log"))
         self.upto_table = f"{table}_upto"
 
@@ -46,7 +55,7 @@ class KeyedUpdates:
         return [b for b, _ in self.log.committed(self._folded_upto())]
 
     def current(self) -> DataFrame:
-        """Newest value of every key.
+        """The value of every key.
 
         If the fold's marker write was cut off after its table write, the log
         batches after the stale marker are merged again; they are older than
@@ -65,6 +74,8 @@ class KeyedUpdates:
         rows = log
         if base is not None:
             rows = base.withColumn(BATCH, F.lit(-1).cast(log.schema[BATCH].dataType)).unionByName(log)
+        if self.merge is not None:
+            return rows.groupBy(*self.keys).agg(*[joined(c).alias(c) for c, joined in self.merge.items()])
         # The row of the highest batch wins; the folded version counts as batch -1.
         newest = F.max(F.struct(BATCH, *values)).alias("_newest")
         return (rows.groupBy(*self.keys).agg(newest)

@@ -1,7 +1,7 @@
 """The ledger read as a stream.
 
-Three continuously maintained outputs share one pattern: a file stream of
-ledger rows, Spark's stateful ``dropDuplicates('txn_id')`` to drop replays
+The continuously maintained outputs share one pattern: a file stream of
+ledger rows, mostly Spark's stateful ``dropDuplicates('txn_id')`` to drop replays
 however late they arrive, and a ``foreachBatch`` sink whose writes are
 idempotent per micro-batch. Progress (source offsets and operator state) lives
 in a checkpoint folder, so a query stopped at any point resumes where it left
@@ -17,6 +17,8 @@ take one committed attempt per batch), so no row is lost or counted twice.
   cost follows the batch, not the table, and a replayed batch writes the same
   values again. The log is folded into a new table version when the run has
   caught up.
+* ``salary_days``: no state at all. Each batch logs its own salary days, whose
+  values merge to the same result when a replay counts again.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callwise.config import Windows
 from callwise.operators import features as feat
+from callwise.operators import salary_alerts
 from callwise.operators.ledger_series import daily_activity as daily_rows
 from callwise.operators.quality import ledger_reject_reason
 from callwise.sources.schemas import TXNS_SCHEMA
@@ -123,3 +126,15 @@ def customer_days(stream: DataFrame, w: Windows, store: TableStore, table: str,
     rows = distinct_rows(stream).where(F.col("customer_id").isNotNull())
     return _run_folded(feat.customer_days(rows, w), KeyedUpdates(store, table, ["customer_id", "txn_date"]),
                        checkpoint, until_caught_up)
+
+
+def salary_days(stream: DataFrame, w: Windows, store: TableStore, table: str, checkpoint: str,
+                until_caught_up: bool = True) -> StreamingQuery:
+    """Keep current on which days each customer's salary came, for ``salary_alerts.salary_lost_alerts``."""
+    days = KeyedUpdates(store, table, salary_alerts.DAY_KEYS, salary_alerts.DAY_MERGE)
+    rows = stream.where(F.col("category") == w.salary_category).select("txn_id", "customer_id", "txn_date", "category")
+    query = _run(rows, "append", lambda batch, batch_id: days.sink(salary_alerts.salary_days(batch, w), batch_id), checkpoint,
+                 until_caught_up)
+    if until_caught_up:
+        days.fold()
+    return query
