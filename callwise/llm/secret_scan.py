@@ -4,7 +4,8 @@ The patterns find passwords and tokens that are assigned by name, access keys an
 hexadecimal strings. Other secrets are long strings whose characters follow each other at
 random. Two first-order Markov models, one of random strings and one of ordinary identifiers,
 words and numbers, are trained from labelled samples. A string is reported when the log-
-likelihood ratio of the two says that chance made it.
+likelihood ratio of the two says that chance made it, and so is a part of an ordinary string,
+such as a key at the end of a path.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ LEAST_VALUE, LEAST_ACCESS, LEAST_HEX = 8, 16, 32
 #: Characters of strings that the models judge, and the shortest of them.
 CHARACTERS = (string.ascii_letters + string.digits + "+/_=-").encode()
 LEAST_RANDOM = 20
+SEPARATORS = (b"/", b"=", b"_", b"-", b"+")
 #: Log-likelihood ratio from which a string counts as random: e^12 to 1.
 LEAST_RATIO = 12.0
 
@@ -100,8 +102,40 @@ class MarkovRatio:
         return np.log((counts + 8 * overall) / (counts.sum(axis=1, keepdims=True) + 8))
 
     def score(self, text: bytes) -> float:
+        return float(self._steps(text).sum())
+
+    def _steps(self, text: bytes) -> np.ndarray:
         codes = _CODE[np.frombuffer(text, np.uint8)]
-        return float(self.ratio[codes[:-1], codes[1:]].sum())
+        return self.ratio[codes[:-1], codes[1:]]
+
+    def random_parts(self, text: bytes) -> list[tuple[int, int]]:
+        """(start, end) of what chance made in a long string: all of it, or parts that end at separators.
+
+        A part needs a higher ratio than a whole string, by the number of parts that the string has.
+        """
+        total = np.concatenate([[0.0], np.cumsum(self._steps(text))])
+        if total[-1] >= LEAST_RATIO:
+            return [(0, len(text))]
+        least = LEAST_RATIO + 2 * np.log(len(text))
+        if (total - np.minimum.accumulate(total)).max() < least:
+            return []
+        peaks, low, high, sums = [], 0, 0, total.tolist()
+        for i, value in enumerate([*sums, -np.inf]):  # the last value ends the last part
+            if value <= sums[low] or value < sums[high] - least:
+                if sums[high] - sums[low] >= least:
+                    peaks.append((low, high + 1))
+                low = high = min(i, len(sums) - 1)
+            elif value > sums[high]:
+                high = i
+        parts: list[tuple[int, int]] = []
+        for start, end in peaks:
+            start = max(text.rfind(c, 0, start + 2) for c in SEPARATORS) + 1
+            end = min((p for p in (text.find(c, end - 1) for c in SEPARATORS) if p >= 0), default=len(text))
+            if parts and start <= parts[-1][1]:
+                parts[-1] = (parts[-1][0], max(end, parts[-1][1]))
+            else:
+                parts.append((start, end))
+        return [(a, b) for a, b in parts if b - a >= LEAST_RANDOM]
 
 
 def fit(ordinary: DataFrame | None = None) -> MarkovRatio:
@@ -135,7 +169,8 @@ def find_spans(text: bytes, model: MarkovRatio | None) -> list[tuple[int, int, i
     """(start, kind, end) in code points of all secrets in a UTF-8 text."""
     found = pattern_spans(text)
     if model is not None:
-        found = sorted(found + [(a, 3, b) for a, b in other_strings(text, found) if model.score(text[a:b]) >= LEAST_RATIO])
+        found = sorted(found + [(a + start, 3, a + end) for a, b in other_strings(text, found)
+                                for start, end in model.random_parts(text[a:b])])
     points, at = {}, (0, 0)
     for place in sorted({p for start, _, end in found for p in (start, end)}):
         at = (place, at[1] + len(text[at[0] : place].decode()))
