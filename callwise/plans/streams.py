@@ -26,7 +26,7 @@ def ledger_source(data_dir: str) -> str:
 
 # Bumped whenever the output layout changes, so that progress kept for an
 # older layout is never resumed against the new one.
-OUTPUT_LAYOUT = 2
+OUTPUT_LAYOUT = 3
 
 
 def _store(spark: SparkSession, data_dir: str) -> TableStore:

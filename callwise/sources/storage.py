@@ -76,12 +76,15 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame, split_by: str | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, split_by: str | None = None, upto: int | None = None) -> DataFrame:
         """Write ``df`` as the new version of table ``name`` and return the rows written.
 
-        With ``split_by``, each value of that column gets a folder of its own.
+        With ``split_by``, each value of that column gets a folder of its own. ``upto`` is the last
+        stream batch that the version holds; it is part of the version's name, so both are seen together.
         """
         version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        if upto is not None:
+            version += f"-upto{upto}"
         return self._write_new(version, df, split_by)
 
     def _write_new(self, path: str, df: DataFrame, split_by: str | None) -> DataFrame:
@@ -139,6 +142,11 @@ class TableStore:
         versions = self.committed_versions(name, marker)
         return versions[0] if versions else None
 
+    def upto(self, name: str) -> int:
+        """The last stream batch that the current version of ``name`` holds, -1 if there is none."""
+        found = re.search(r"-upto(\d+)$", self.current_version(name) or "")
+        return int(found[1]) if found else -1
+
     def has_part(self, version: str, part: str) -> bool:
         """Whether the committed group version at ``version`` holds ``part``."""
         p, fs = hadoop_fs(self.spark, f"{version}/{part}/{_SUCCESS}")

@@ -1,13 +1,11 @@
 """A table kept current from a stream of keyed updates, merged on read.
 
-An update-mode streaming aggregation emits, per micro-batch, the full new
-value of every key the batch changed. Rewriting the whole table for each
-batch would cost the table's size per batch. Instead each batch goes to its
-own folder of an update log (a replayed batch adds an attempt with the same
-rows beside it), and the table's current state is the newest value of each key
-across the last folded version and the log batches after it, or all its values
-merged, for streams that keep no state and log each batch's own share. ``fold`` writes
-that state as a new table version, once per run rather than once per batch.
+Rewriting the whole table for each micro-batch would cost the table's size per batch.
+Instead each batch goes to its own folder of an update log (a replayed batch adds an
+attempt with the same rows beside it), and the table's current state joins the last
+folded version with the log batches after it. ``fold`` writes that state as a new table
+version, once per run rather than once per batch. A version's name tells which batches it
+holds, so no batch is joined twice or left out, wherever a run was cut off.
 
 Only log attempts holding Spark's ``_SUCCESS`` marker are read, so a batch
 whose write was cut off is invisible until its replay completes.
@@ -28,9 +26,8 @@ BATCH = "batch"  # the batch column BatchFolders adds
 class KeyedUpdates:
     """Table ``table`` of ``store`` with one row per ``keys``, fed by a stream.
 
-    ``merge`` names the aggregate that joins a column's logged values, such as the smallest. It must
-    give the same when a value comes twice, since a cut-off fold merges batches again. Without
-    ``merge`` the newest value of a key replaces the earlier ones.
+    ``merge`` names the aggregate that joins a column's logged values, such as their sum. Without
+    it the newest value of a key replaces the earlier ones.
     """
 
     def __init__(self, store: TableStore, table: str, keys: list[str], merge: dict[str, Callable[[str], Column]] | None = None):
@@ -39,36 +36,23 @@ class KeyedUpdates:
         self.keys = keys
         self.merge = merge
         self.log = BatchFolders(store.spark, store.path(f"{table}_log"))
-        self.upto_table = f"{table}_upto"
 
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch sink: write the batch's updates as log batch ``batch_id``."""
         self.log.write(batch, batch_id)
 
-    def _folded_upto(self) -> int:
-        """The last log batch already in the folded table, -1 before the first fold."""
-        if not self.store.exists(self.upto_table):
-            return -1
-        return int(self.store.read(self.upto_table).first()["upto"])
-
     def _pending(self) -> list[int]:
-        return [b for b, _ in self.log.committed(self._folded_upto())]
+        return [b for b, _ in self.log.committed(self.store.upto(self.table))]
 
     def current(self) -> DataFrame:
-        """The value of every key.
-
-        If the fold's marker write was cut off after its table write, the log
-        batches after the stale marker are merged again; they are older than
-        or equal to the folded rows' values for their keys, and a key's newest
-        logged value is also its folded value, so the result is the same.
-        """
+        """The value of every key."""
         pending = self._pending()
         base = self.store.read(self.table) if self.store.exists(self.table) else None
         if not pending:
             if base is None:
                 raise FileNotFoundError(f"{self.table} has neither a folded version nor logged batches")
             return base
-        log = self.log.read(after=self._folded_upto())
+        log = self.log.read(after=self.store.upto(self.table))
         columns = [c for c in log.columns if c != BATCH]
         values = [c for c in columns if c not in self.keys]
         rows = log
@@ -86,7 +70,4 @@ class KeyedUpdates:
         pending = self._pending()
         if not pending:
             return self.store.read(self.table)
-        table = self.store.write(self.table, self.current())
-        marker = self.store.spark.range(1).select(F.lit(pending[-1]).cast("bigint").alias("upto"))
-        self.store.write(self.upto_table, marker)
-        return table
+        return self.store.write(self.table, self.current(), upto=pending[-1])

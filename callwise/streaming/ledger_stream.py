@@ -1,31 +1,27 @@
 """The ledger read as a stream.
 
-The continuously maintained outputs share one pattern: a file stream of
-ledger rows, mostly Spark's stateful ``dropDuplicates('txn_id')`` to drop replays
-however late they arrive, and a ``foreachBatch`` sink whose writes are
-idempotent per micro-batch. Progress (source offsets and operator state) lives
-in a checkpoint folder, so a query stopped at any point resumes where it left
-off: a batch that was interrupted is replayed from the same input and state
-and writes a new attempt of its own output beside any partial one (readers
-take one committed attempt per batch), so no row is lost or counted twice.
+The continuously maintained outputs share one pattern: a file stream of ledger rows and a
+``foreachBatch`` sink whose writes are idempotent per micro-batch. Progress lives in a checkpoint
+folder, so a query stopped at any point resumes where it left off: a batch that was interrupted is
+replayed from the same input and writes a new attempt of its own output beside any partial one
+(readers take one committed attempt per batch), so no row is lost or counted twice.
+
+No query keeps state in its executors. Replayed rows are told by ids stored by month of posting
+(see ``seen_rows``), and totals are added up on read (see ``keyed_updates``), so memory follows the
+batch, not the ledger's history.
 
 * ``ingest``: valid rows appended to a clean ledger, invalid rows to a
   quarantine, each batch written to its own folder (``BatchFolders``).
-* ``daily_activity`` and ``customer_days``: streaming aggregations in
-  update mode. Each update carries the full current value of its key; a batch
-  writes only its updates to an update log (see ``keyed_updates``), so its
-  cost follows the batch, not the table, and a replayed batch writes the same
-  values again. The log is folded into a new table version when the run has
-  caught up.
-* ``salary_days``: no state at all. Each batch logs its own salary days, whose
-  values merge to the same result when a replay counts again.
+* ``daily_activity`` and ``customer_days``: each batch logs the sums of its own new rows. The log is
+  folded into a new table version when the run has caught up.
+* ``salary_days``: values that merge to the same result when a replay counts again, so it needs no ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,8 +33,9 @@ from callwise.operators.quality import ledger_reject_reason
 from callwise.sources.schemas import TXNS_SCHEMA
 from callwise.sources.storage import BatchFolders, TableStore
 from callwise.streaming.keyed_updates import KeyedUpdates
+from callwise.streaming.seen_rows import SeenRows
 
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DAY_KEYS = ["customer_id", "txn_date"]
 
 
 def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,25 +46,8 @@ def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
-def _use_rocksdb_state(spark: SparkSession) -> None:
-    # Keyed state (every txn_id seen, every customer-day) grows with the
-    # ledger and can outgrow memory; RocksDB keeps it on local disk, and
-    # changelog checkpointing uploads only each batch's changes rather than
-    # the whole state. It replaces Spark's default store only; any other
-    # store, and changelog settings already made, are kept.
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
-        spark.conf.set(key, STATE_PROVIDER)
-    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-    if spark.conf.get(changelog, None) is None:
-        spark.conf.set(changelog, "true")
-
-
-def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
-         until_caught_up: bool = True) -> StreamingQuery:
-    _use_rocksdb_state(stream.sparkSession)
-    writer = (stream.writeStream.outputMode(mode).foreachBatch(sink)
-              .option("checkpointLocation", checkpoint))
+def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if until_caught_up:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -75,57 +55,66 @@ def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], c
     return writer.start()
 
 
-def _run_folded(agg: DataFrame, table: KeyedUpdates, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
-    """Run an update-mode aggregation into ``table``'s update log; once caught
-    up, fold the log into a new table version."""
-    query = _run(agg, "update", table.sink, checkpoint, until_caught_up)
-    if until_caught_up:
-        table.fold()
-    return query
+def _run_new_rows(stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, until_caught_up: bool) -> StreamingQuery:
+    """Give ``take`` the rows of each batch whose txn_id no earlier one held, however late a replay arrives."""
+    seen = SeenRows(stream.sparkSession, f"{checkpoint.rstrip('/')}_ids")
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = seen.new_rows(batch, batch_id).persist()
+        take(rows, batch_id)
+        seen.add(rows, batch_id)
+        rows.unpersist()
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each txn_id once, however late its replay arrives."""
-    return stream.dropDuplicates(["txn_id"])
+    return _run(stream, sink, checkpoint, until_caught_up)
+
+
+def _run_sums(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], store: TableStore, table: str, checkpoint: str,
+              until_caught_up: bool) -> StreamingQuery:
+    """Keep the sums that ``reduce`` makes per (customer, booking day) current; once caught up, fold them into a new table version."""
+    columns = reduce(stream).schema
+
+    def added(name: str) -> Column:
+        return F.sum(name).cast(columns[name].dataType)
+
+    days = KeyedUpdates(store, table, DAY_KEYS, {c: added for c in columns.names if c not in DAY_KEYS})
+    query = _run_new_rows(stream, lambda rows, batch_id: days.sink(reduce(rows.where("customer_id IS NOT NULL")), batch_id),
+                          checkpoint, until_caught_up)
+    if until_caught_up:
+        days.fold()
+    return query
 
 
 def ingest(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str,
            until_caught_up: bool = True) -> StreamingQuery:
     """Append valid distinct rows to ``clean_path`` and invalid ones, with the
     first failing test as ``reason``, to ``quarantine_path``."""
-    tagged = distinct_rows(stream).withColumn("reason", ledger_reject_reason())
-
-    clean, rejected = BatchFolders(stream.sparkSession, clean_path), BatchFolders(stream.sparkSession,
-                                                                                  quarantine_path)
+    clean, rejected = (BatchFolders(stream.sparkSession, p) for p in (clean_path, quarantine_path))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        clean.write(batch.where(F.col("reason").isNull()).drop("reason"), batch_id)
-        rejected.write(batch.where(F.col("reason").isNotNull()), batch_id)
-        batch.unpersist()
+    def take(rows: DataFrame, batch_id: int) -> None:
+        tagged = rows.withColumn("reason", ledger_reject_reason())
+        clean.write(tagged.where(F.col("reason").isNull()).drop("reason"), batch_id)
+        rejected.write(tagged.where(F.col("reason").isNotNull()), batch_id)
 
-    return _run(tagged, "append", sink, checkpoint, until_caught_up)
+    return _run_new_rows(stream, take, checkpoint, until_caught_up)
 
 
 def daily_activity(stream: DataFrame, store: TableStore, table: str, checkpoint: str,
                    until_caught_up: bool = True) -> StreamingQuery:
     """Keep rows, inflow and outflow per (customer, booking day) current; a late
     row updates its own booking day."""
-    rows = distinct_rows(stream).where(F.col("customer_id").isNotNull())
-    return _run_folded(daily_rows(rows), KeyedUpdates(store, table, ["customer_id", "txn_date"]), checkpoint,
-                       until_caught_up)
+    rows = stream.select("txn_id", "customer_id", "txn_date", "amount", "posted_at")
+    return _run_sums(rows, daily_rows, store, table, checkpoint, until_caught_up)
 
 
 def customer_days(stream: DataFrame, w: Windows, store: TableStore, table: str, checkpoint: str,
                   until_caught_up: bool = True) -> StreamingQuery:
     """Keep current, per (customer, booking day), what features need of the ledger.
 
-    The as-of date is no part of the state: ``features.activity_of_days`` derives the window
-    counts of any date from the table.
+    The as-of date is no part of the table: ``features.activity_of_days`` derives the window
+    counts of any date from it.
     """
-    rows = distinct_rows(stream).where(F.col("customer_id").isNotNull())
-    return _run_folded(feat.customer_days(rows, w), KeyedUpdates(store, table, ["customer_id", "txn_date"]),
-                       checkpoint, until_caught_up)
+    rows = stream.select("txn_id", "customer_id", "txn_date", "category", "amount", "channel", "posted_at")
+    return _run_sums(rows, lambda new: feat.customer_days(new, w), store, table, checkpoint, until_caught_up)
 
 
 def salary_days(stream: DataFrame, w: Windows, store: TableStore, table: str, checkpoint: str,
@@ -133,7 +122,7 @@ def salary_days(stream: DataFrame, w: Windows, store: TableStore, table: str, ch
     """Keep current on which days each customer's salary came, for ``salary_alerts.salary_lost_alerts``."""
     days = KeyedUpdates(store, table, salary_alerts.DAY_KEYS, salary_alerts.DAY_MERGE)
     rows = stream.where(F.col("category") == w.salary_category).select("txn_id", "customer_id", "txn_date", "category")
-    query = _run(rows, "append", lambda batch, batch_id: days.sink(salary_alerts.salary_days(batch, w), batch_id), checkpoint,
+    query = _run(rows, lambda batch, batch_id: days.sink(salary_alerts.salary_days(batch, w), batch_id), checkpoint,
                  until_caught_up)
     if until_caught_up:
         days.fold()

@@ -6,11 +6,13 @@ import datetime as dt
 import tempfile
 import time
 from dataclasses import replace
+from decimal import Decimal
 
 from callwise.config import Windows
 from callwise.operators import features as feat
 from callwise.operators import ledger_series, quality
 from callwise.operators.features import distinct_ledger
+from callwise.sources.schemas import TXNS_SCHEMA
 from callwise.sources.storage import BatchFolders, TableStore
 from callwise.streaming import ledger_stream as ls
 from tests.conftest import data_dir
@@ -77,6 +79,23 @@ def test_customer_activity_matches_batch_windows(spark):
         assert _rows(feat.activity_of_days(store.read("days"), w).select(*want.columns)) == _rows(want)
 
 
+def test_old_replays_count_once_without_state(spark, tmp_path):
+    """Made-up ledger files: the third repeats a row of the first, posted a year before, and one of the second."""
+    source, store = str(tmp_path / "ledger"), TableStore(spark, str(tmp_path / "tables"))
+    utc = dt.timezone.utc
+
+    def row(i, day, amount):
+        return i, 1, 7, day, "fee", Decimal(amount), None, None, dt.datetime(day.year, day.month, day.day, 12, tzinfo=utc)
+
+    old, new = row(1, dt.date(2025, 9, 1), 5), row(2, dt.date(2026, 9, 1), -3)
+    unposted = (*row(4, dt.date(2026, 9, 1), 2)[:8], None)
+    for rows in ([old, unposted], [new], [old, new, unposted, row(3, dt.date(2025, 9, 1), 4)]):
+        spark.createDataFrame(rows, TXNS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        query = ls.daily_activity(ls.read_ledger_stream(spark, source, 1), store, "daily", str(tmp_path / "progress"))
+        assert not query.lastProgress["stateOperators"]
+    assert _rows(store.read("daily")) == [(7, dt.date(2025, 9, 1), 2, Decimal(9), Decimal(0)), (7, dt.date(2026, 9, 1), 2, Decimal(2), Decimal(3))]
+
+
 def test_update_log_keeps_the_newest_value_per_key(spark):
     from callwise.streaming.keyed_updates import KeyedUpdates
 
