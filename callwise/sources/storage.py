@@ -53,6 +53,11 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = hadoop_fs(spark, path)
+    return fs.exists(p)
+
+
 def gathered(df: DataFrame, column: str) -> DataFrame:
     """``df`` dealt so that a write split by ``column`` makes few files per value; Spark still
     shares a frequent value between tasks."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwise.functions import utc_date
-from callwise.sources.storage import gathered, hadoop_fs
+from callwise.sources.storage import gathered, path_exists
 
 IDS = "txn_id long, posted_day int, posted_month string, batch long"
 
@@ -33,7 +33,7 @@ class SeenRows:
         rows = batch.dropDuplicates(["txn_id"])
         posted = self._ids(batch).select("posted_month", "posted_day").distinct().collect()  # calendar days
         months = [f"{self.root}/posted_month={m}" for m in sorted({r["posted_month"] for r in posted})]
-        stored = [m for m in months if (lambda path, fs: fs.exists(path))(*hadoop_fs(self.spark, m))]
+        stored = [m for m in months if path_exists(self.spark, m)]
         if not stored:
             return rows
         seen = (self.spark.read.schema(IDS).option("basePath", self.root).parquet(*stored)
