@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from callwise.operators.features import distinct_ledger
+from callwise.operators.ledger_series import rolling_activity
 
 
 def _ledger(spark):
@@ -24,3 +25,9 @@ def test_small_ledger_partitions_are_not_merged(spark):
     ledger = distinct_ledger(_ledger(spark))
     assert ledger.count() == 40 * 60
     assert ledger.select(F.spark_partition_id().alias("p")).distinct().count() == parts > 1
+
+
+def test_scan_of_the_rolling_series_holds_no_rows(spark, capsys):
+    rolling_activity(distinct_ledger(_ledger(spark)), 90).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
