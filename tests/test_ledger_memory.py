@@ -31,3 +31,10 @@ def test_scan_of_the_rolling_series_holds_no_rows(spark, capsys):
     rolling_activity(distinct_ledger(_ledger(spark)), 90).explain()
     plan = capsys.readouterr().out
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
+def test_month_of_a_customer_lies_in_one_of_many_tasks(spark):
+    dealt = distinct_ledger(_ledger(spark)).select(
+        "customer_id", F.trunc("txn_date", "month").alias("month"), F.spark_partition_id().alias("p")).distinct().collect()
+    assert len({r.p for r in dealt}) > 1
+    assert len(dealt) == len({(r.customer_id, r.month) for r in dealt})
