@@ -22,7 +22,8 @@ def _ledger(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, inflow and outflow per customer and booking day."""
-    return series.daily_activity(_ledger(spark, data_dir, "customer_id", "txn_date", "amount"))
+    ledger = _ledger(spark, data_dir, "customer_id", "txn_date", "amount")
+    return series.daily_activity(series.dealt(ledger, "customer_id", "txn_date"))
 
 
 def monthly_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from callwise.operators.features import distinct_ledger
 from callwise.operators.ledger_series import rolling_activity
+from callwise.plans import ledger_jobs
 
 
 def _ledger(spark):
@@ -38,3 +39,17 @@ def test_month_of_a_customer_lies_in_one_of_many_tasks(spark):
         "customer_id", F.trunc("txn_date", "month").alias("month"), F.spark_partition_id().alias("p")).distinct().collect()
     assert len({r.p for r in dealt}) > 1
     assert len(dealt) == len({(r.customer_id, r.month) for r in dealt})
+
+
+def test_daily_sums_are_not_merged_into_one_task(spark, tmp_path):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _ledger(spark).write.parquet(f"{tmp_path}/txns.parquet")
+    days = ledger_jobs.daily_activity(spark, str(tmp_path))
+    assert days.count() == 40 * 60
+    assert days.select("rows", F.spark_partition_id().alias("p")).select("p").distinct().count() == parts > 1
+
+
+def test_days_of_the_rolling_series_are_not_merged_into_one_task(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    series = rolling_activity(distinct_ledger(_ledger(spark)), 90)
+    assert series.select("rows_90d", F.spark_partition_id().alias("p")).distinct().select("p").distinct().count() == parts > 1
